@@ -19,10 +19,13 @@ HISTOGRAM_BINS = 30
 LATEST_N = 50
 
 
-def revenue_expr(event_type: Column, amount: Column) -> Column:
-    """Sum of purchase amounts; NaN and infinities skipped; 0.0 when none."""
-    finite = ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
-    return F.coalesce(F.sum(F.when((event_type == "purchase") & finite, amount)), F.lit(0.0))
+def revenue_expr(event_type: Column, amount: Column, skip_infinite: bool = False) -> Column:
+    """Sum of purchase amounts (event_type exactly 'purchase'); NaN skipped,
+    infinities too when ``skip_infinite``; 0.0 when none."""
+    counted = ~F.isnan(amount)
+    if skip_infinite:
+        counted = counted & (F.abs(amount) != F.lit(float("inf")))
+    return F.coalesce(F.sum(F.when((event_type == "purchase") & counted, amount)), F.lit(0.0))
 
 
 def kpis(events: DataFrame, group: str, all_groups: DataFrame | None = None) -> DataFrame:
