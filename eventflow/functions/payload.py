@@ -103,18 +103,18 @@ def variant_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_string(v: Column) -> Column:
-    return variant_kind(v) == "STRING"
+def is_string(v: Column, kind: Column | None = None) -> Column:
+    return (variant_kind(v) if kind is None else kind) == "STRING"
 
 
-def is_integral(v: Column) -> Column:
+def is_integral(v: Column, kind: Column | None = None) -> Column:
     """A JSON number written without a fraction or exponent."""
-    return variant_kind(v).isin(*INTEGRAL_TYPES)
+    return (variant_kind(v) if kind is None else kind).isin(*INTEGRAL_TYPES)
 
 
-def is_number(v: Column) -> Column:
-    kind = variant_kind(v)
-    return kind.isin(*INTEGRAL_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+def is_number(v: Column, kind: Column | None = None) -> Column:
+    k = variant_kind(v) if kind is None else kind
+    return k.isin(*INTEGRAL_TYPES, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
 
 
 def to_json_text(v: Column) -> Column:
@@ -122,24 +122,24 @@ def to_json_text(v: Column) -> Column:
     return F.to_json(v)
 
 
-def string_or_number_text(v: Column) -> Column:
+def string_or_number_text(v: Column, kind: Column | None = None) -> Column:
     """A string value, or a number's text; anything else gives NULL."""
-    return F.when(is_string(v), F.variant_get(v, "$", "string")).when(
-        is_number(v), v.cast("string")
+    return F.when(is_string(v, kind), F.variant_get(v, "$", "string")).when(
+        is_number(v, kind), v.cast("string")
     )
 
 
-def as_int32(v: Column) -> Column:
+def as_int32(v: Column, kind: Column | None = None) -> Column:
     """An integral JSON number within signed 32 bits, else NULL."""
     as_long = F.try_variant_get(v, "$", "bigint")
     return F.when(
-        is_integral(v) & as_long.between(INT32_MIN, INT32_MAX), as_long.cast("int")
+        is_integral(v, kind) & as_long.between(INT32_MIN, INT32_MAX), as_long.cast("int")
     )
 
 
-def as_double(v: Column) -> Column:
+def as_double(v: Column, kind: Column | None = None) -> Column:
     """Any JSON number (NaN and Infinity included) as a double, else NULL."""
-    return F.when(is_number(v), F.try_variant_get(v, "$", "double"))
+    return F.when(is_number(v, kind), F.try_variant_get(v, "$", "double"))
 
 
 def parse_event_time(text: Column) -> Column:
@@ -150,18 +150,33 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_PATTERN), text.try_cast("timestamp"))
 
 
-def event_fields(fields: Column) -> dict[str, Column]:
-    """Typed event columns from the object given by ``one_object(lenient_parse(...))``."""
+def field_kinds(fields: Column) -> list[Column]:
+    """The JSON kind of each of the six fields, as ``_kind_<key>`` columns.
+
+    Select these once, in their own projection, and pass the result to
+    ``event_fields``: every typed field then reuses its kind instead of
+    describing the same variant again.
+    """
+    return [variant_kind(fields[k]).alias(f"_kind_{k}") for k in EVENT_KEYS]
+
+
+def event_fields(fields: Column, kinds: dict[str, Column] | None = None) -> dict[str, Column]:
+    """Typed event columns from the object given by ``one_object(lenient_parse(...))``.
+
+    ``kinds`` maps each key to its precomputed kind column (see
+    ``field_kinds``); without it kinds are computed inline.
+    """
+    k = kinds or {}
     ts_variant = fields["timestamp"]
-    timestamp_text = string_or_number_text(ts_variant)
+    timestamp_text = string_or_number_text(ts_variant, k.get("timestamp"))
     return {
-        "event_id": string_or_number_text(fields["event_id"]),
-        "user_id": as_int32(fields["user_id"]),
-        "event_type": string_or_number_text(fields["event_type"]),
-        "product_id": string_or_number_text(fields["product_id"]),
-        "amount": as_double(fields["amount"]),
+        "event_id": string_or_number_text(fields["event_id"], k.get("event_id")),
+        "user_id": as_int32(fields["user_id"], k.get("user_id")),
+        "event_type": string_or_number_text(fields["event_type"], k.get("event_type")),
+        "product_id": string_or_number_text(fields["product_id"], k.get("product_id")),
+        "amount": as_double(fields["amount"], k.get("amount")),
         "timestamp": timestamp_text,
-        "event_ts": F.when(is_string(ts_variant), parse_event_time(timestamp_text)),
+        "event_ts": F.when(is_string(ts_variant, k.get("timestamp")), parse_event_time(timestamp_text)),
     }
 
 

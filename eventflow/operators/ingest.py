@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.payload import (
+    EVENT_KEYS,
     event_fields,
+    field_kinds,
     lenient_parse,
     one_object,
     payload_text,
@@ -71,7 +73,9 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     decoded = decode_envelope(records, keep)
     once = with_parse(decoded, "_parse", lenient_parse(F.col("json_str")))
     once = once.select("*", one_object(F.col("_parse")).alias("_fields"), F.col("json_str").isNull().alias("_null_value"))
-    event = event_fields(F.col("_fields"))
+    once = once.select("*", *field_kinds(F.col("_fields")))
+    kinds = {k: F.col(f"_kind_{k}") for k in EVENT_KEYS}
+    event = event_fields(F.col("_fields"), kinds)
     reason = reject_reason(F.col("_null_value"), F.col("_fields"), event)
     return once.select(
         "topic",

@@ -5,13 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A Parquet file with one row group is read by one task however large
+    it is; JSON-heavy jobs over such a file would then run on one core.
+    Only scans with fewer partitions than the cluster's default
+    parallelism are redistributed (round robin), so large inputs, which
+    split into many partitions anyway, pay nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_rows else df
 
 
 def drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publisher outbox: draft_id, source, created_at, body."""
-    return read_table(spark, data_dir, "event_drafts")
+    return read_table(spark, data_dir, "event_drafts", spread_rows=True)
 
 
 def source_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ DEFAULT_TOPIC = "user-events"
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``topic_records`` table of a data folder (one row per message)."""
-    return read_table(spark, data_dir, "topic_records")
+    return read_table(spark, data_dir, "topic_records", spread_rows=True)
 
 
 def read_topic_files(spark: SparkSession, path: str) -> DataFrame:
@@ -68,18 +68,22 @@ def stream_topic_files(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Streaming read of envelope files arriving in ``folder``.
 
     Each new file is read once; the stream's checkpoint records which files
-    were read, as Kafka offsets would be.
+    were read, as Kafka offsets would be. ``min_partitions`` spreads each
+    micro-batch over at least that many tasks (round robin), as Kafka's
+    ``minPartitions`` does, for when a batch is a few large files.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    df = reader.parquet(folder)
+    return df.repartition(min_partitions) if min_partitions else df
 
 
 def stream_topic_kafka(
@@ -88,14 +92,18 @@ def stream_topic_kafka(
     topic: str = DEFAULT_TOPIC,
     starting_offsets: str = "latest",
     fail_on_data_loss: bool = False,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Streaming read of a Kafka topic. A new query starts at the latest
-    offsets; lost offsets do not fail it."""
-    return (
+    offsets; lost offsets do not fail it. ``min_partitions`` lets Spark
+    split large topic partitions over more tasks."""
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", str(fail_on_data_loss).lower())
-        .load()
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
+    return reader.load()
