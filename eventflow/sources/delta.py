@@ -1,0 +1,39 @@
+"""Delta Lake paths for the same table operations, used when the Delta
+connector is on the classpath. The file-log model in ``sources.store``
+answers the same questions from exported log tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def delta_available(spark: SparkSession) -> bool:
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName("io.delta.tables.DeltaTable")
+    except Exception:
+        return False
+    return True
+
+
+def read_delta(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The table at ``path``, as of ``version`` when given (0 is a version)."""
+    reader = spark.read.format("delta")
+    if version is not None:
+        reader = reader.option("versionAsOf", version)
+    return reader.load(path)
+
+
+def delta_history(spark: SparkSession, path: str, limit: int = 10) -> DataFrame:
+    """The newest ``limit`` commits, newest first, as rows."""
+    return spark.sql(f"DESCRIBE HISTORY delta.`{path}` LIMIT {int(limit)}")
+
+
+def delta_compact(spark: SparkSession, path: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """OPTIMIZE the table toward ``target_file_bytes`` per file."""
+    spark.conf.set("spark.databricks.delta.optimize.maxFileSize", str(int(target_file_bytes)))
+    return spark.sql(f"OPTIMIZE delta.`{path}`")
+
+
+def delta_vacuum_listing(spark: SparkSession, path: str, retention_hours: int = 168) -> DataFrame:
+    """Files a vacuum would delete (a dry run; nothing is removed)."""
+    return spark.sql(f"VACUUM delta.`{path}` RETAIN {int(retention_hours)} HOURS DRY RUN")

@@ -13,9 +13,10 @@ A snapshot reads only the live files; a read as of version V reads the
 files added at or before V and not yet removed at V. Files that no
 commit names are never read, though a plain directory listing would.
 
-The file log is metadata: one row per file, small next to the rows, so
-the joins below let Spark's size-checked broadcast (or AQE at runtime)
-decide how to join; no side is forced into a broadcast.
+The file log is metadata: one row per file, small next to the rows. The
+file list joined to the rows is broadcast when a count proves it small
+(``broadcast_if_small``), so the rows are never shuffled to find their
+file; beyond the bound Spark plans a shuffle join.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.operators.sizing import broadcast_if_small
 from eventflow.sources.tables import read_table
 
 # Data columns of the events table, in stored order.
@@ -91,9 +93,7 @@ class EventTables:
     def rows_in(self, files: DataFrame, *file_cols: str) -> DataFrame:
         """Rows of the given files, with table_path (and any other file
         columns asked for) in front of the data columns."""
-        picked = files.select(
-            F.col("path").alias("file_path"), "table_path", *file_cols
-        )
+        picked = broadcast_if_small(files.select(F.col("path").alias("file_path"), "table_path", *file_cols))
         return self.rows.join(picked, "file_path", "inner").select(
             "table_path", *file_cols, *_data_columns(self.rows)
         )
@@ -105,6 +105,15 @@ class EventTables:
     def as_of(self, version: int) -> DataFrame:
         return self.rows_in(self.files_as_of(version))
 
+    def table_as_of(self, table_path: str, version: int) -> DataFrame:
+        """One table's rows as of ``version``; fails when it has no such version."""
+        top = (
+            self.commits.where(F.col("table_path") == F.lit(table_path)).agg(F.max("version")).collect()[0][0]
+        )
+        if top is None or version < 0 or version > top:
+            raise ValueError(f"table {table_path} has no version {version} (latest: {top})")
+        return self.as_of(version).where(F.col("table_path") == F.lit(table_path))
+
     def raw_scan(self) -> DataFrame:
         """Rows of every data file found under a table, live or not, as a
         directory listing reads them."""

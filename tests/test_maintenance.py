@@ -72,3 +72,10 @@ def test_history_newest_first(tables):
     rows = MT.history(tables, 3).collect()
     versions = [r["version"] for r in rows]
     assert versions == sorted(versions, reverse=True) and len(versions) == 3
+
+
+def test_single_table_time_travel_fails_for_missing_version(tables):
+    table = tables.files.select("table_path").first()[0]
+    assert tables.table_as_of(table, 0).count() >= 0
+    with pytest.raises(ValueError, match="no version"):
+        tables.table_as_of(table, 10**9)
