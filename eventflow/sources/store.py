@@ -120,6 +120,27 @@ class EventTables:
         return self.rows_in(self.files)
 
 
+def read_data_files(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
+    """Every top-level ``*.parquet`` data file under ``table_dir``, ignoring
+    any log, unioned by column name (a column missing from a file reads
+    NULL). No data files gives an empty frame, not an error; pass
+    ``schema`` to give that frame its columns."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    has_files = fs.exists(hpath) and any(
+        st.isFile() and st.getPath().getName().endswith(".parquet") for st in fs.listStatus(hpath)
+    )
+    if not has_files:
+        return spark.createDataFrame([], schema if schema is not None else "event_id string")
+    return (
+        spark.read.option("mergeSchema", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "false")
+        .parquet(table_dir)
+    )
+
+
 def _data_columns(rows: DataFrame) -> list[Column]:
     """The data columns in stored order (a missing one reads NULL), then
     any columns added to the table later."""

@@ -15,6 +15,7 @@ data is refused.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable
 
@@ -51,7 +52,8 @@ def write_batch(table_dir: str, quarantine_dir: str | None) -> Callable[[DataFra
     """The foreachBatch function: clean one micro-batch, write it as a version."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        stamp = F.current_timestamp()
+        # One processing time for the whole batch: its kept and rejected rows.
+        stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
         parsed = parse_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             clean = parsed.where(F.col("reason").isNull()).select(
@@ -122,3 +124,15 @@ def read_ingested(spark: SparkSession, table_dir: str, version: int | None = Non
 def batch_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Kept and rejected records per ingested batch."""
     return spark.read.parquet(f"{table_dir}/_batches").select("batch_id", "kept", "rejected")
+
+
+def run_ingest(
+    spark: SparkSession,
+    source: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    quarantine_dir: str | None = None,
+    trigger: str = DEFAULT_TRIGGER,
+) -> None:
+    """Start the ingest stream and block until it is stopped."""
+    start_ingest(spark, source, table_dir, checkpoint_dir, quarantine_dir, trigger).awaitTermination()
