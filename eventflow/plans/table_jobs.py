@@ -169,3 +169,52 @@ def live_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     timeline, purchase histogram and latest events of every table, as one
     long table (panel, table_path, label, value, detail)."""
     return refresh(_tables(spark, data_dir))
+
+
+def ingest_delay(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per table and appended version: how long events waited between the
+    broker and the table (ingested_at - kafka_ts, in seconds): rows,
+    least, median, 95th percentile and greatest delay.
+
+    Only files added by appends count (a compaction rewrites old rows and
+    would repeat their delays). Percentiles are approximate (relative rank
+    error 1/accuracy), so no group is collected whole.
+    """
+    t = _tables(spark, data_dir)
+    appends = t.commits.where(F.col("operation") != "OPTIMIZE").select(
+        "table_path", F.col("version").alias("added_version")
+    )
+    files = t.files.join(appends, ["table_path", "added_version"], "left_semi")
+    rows = t.rows_in(files, "added_version")
+    delay = (F.unix_micros(F.col("ingested_at")) - F.unix_micros(F.col("kafka_ts"))) / F.lit(1e6)
+    pct = F.percentile_approx(delay, [0.5, 0.95], accuracy)
+    out = rows.groupBy("table_path", F.col("added_version").alias("version")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(delay).alias("min_delay_s"),
+        pct.alias("_p"),
+        F.max(delay).alias("max_delay_s"),
+    )
+    return out.select(
+        "table_path", "version", "rows", "min_delay_s",
+        F.col("_p")[0].alias("median_delay_s"), F.col("_p")[1].alias("p95_delay_s"), "max_delay_s",
+    )
+
+
+def late_event_share(spark: SparkSession, data_dir: str, lag_seconds: int = 3600) -> DataFrame:
+    """Per table and UTC day of broker time: snapshot events, events whose
+    event time trails broker time by more than ``lag_seconds``, their
+    share, and the greatest lateness in hours. Events without an event
+    time are counted apart (no_event_time), as they cannot be placed."""
+    snap = _tables(spark, data_dir).snapshot()
+    lateness = F.unix_micros(F.col("kafka_ts")) - F.unix_micros(F.col("event_ts"))
+    late = lateness > F.lit(lag_seconds * 1_000_000)
+    out = snap.groupBy("table_path", F.to_date("kafka_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(late, 1)).alias("late_events"),
+        F.count(F.when(F.col("event_ts").isNull(), 1)).alias("no_event_time"),
+        (F.max(lateness) / F.lit(3.6e9)).alias("max_lateness_h"),
+    )
+    return out.select(
+        "table_path", "day", "events", "late_events", (F.col("late_events") / F.col("events")).alias("late_share"),
+        "no_event_time", "max_lateness_h",
+    )
