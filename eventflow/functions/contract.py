@@ -72,6 +72,16 @@ def member(obj: Column, key: str) -> Column:
     return F.try_element_at(matches, F.lit(-1))["value"]
 
 
+def member_json_text(body: Column, key: str) -> Column:
+    """JSON text of a member's value as the parser reads it (numbers keep
+    their fraction: 42.0 stays 42.0); a repeated key keeps its last value.
+    This parses the body again, so call it only under a condition that
+    holds for few rows."""
+    raw = F.from_json(body, "map<string,string>", STRICT_OPTIONS)
+    matches = F.filter(F.map_entries(raw), lambda e: e["key"] == F.lit(key))
+    return F.try_element_at(matches, F.lit(-1))["value"]
+
+
 def has_key(obj: Column, key: str) -> Column:
     return F.array_contains(F.map_keys(obj), F.lit(key))
 

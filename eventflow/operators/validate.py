@@ -88,16 +88,24 @@ def pattern_failures(drafts: DataFrame) -> DataFrame:
 
 
 def enum_failures(drafts: DataFrame) -> DataFrame:
-    objs = _objects(drafts)
+    objs = with_contract(drafts.select("draft_id", "body")).where(F.col("_obj").isNotNull())
     et = C.member(F.col("_obj"), "event_type")
+    kind = variant_kind(et)
     rows = objs.where(et.isNotNull()).select(
         "draft_id",
+        "body",
         C.string_value(et).alias("_s"),
         to_json_text(et).alias("_json"),
-        (variant_kind(et) == "STRING").alias("is_string"),
+        kind.alias("_kind"),
+        (kind == "STRING").alias("is_string"),
     )
     bad = rows.where(~F.coalesce(F.col("_s").isin(*C.EVENT_TYPES), F.lit(False)))
-    value = F.when(F.col("is_string"), F.col("_s")).otherwise(F.col("_json"))
+    # Fractional numbers are shown as written; only those rows parse again.
+    number_text = F.when(
+        F.col("_kind").startswith("DECIMAL") | F.col("_kind").isin("DOUBLE", "FLOAT"),
+        C.member_json_text(F.col("body"), "event_type"),
+    )
+    value = F.when(F.col("is_string"), F.col("_s")).otherwise(F.coalesce(number_text, F.col("_json")))
     return bad.groupBy(value.alias("bad_value"), "is_string").agg(F.count_distinct("draft_id").alias("drafts"))
 
 
