@@ -55,7 +55,7 @@ def refresh(tables: EventTables, snapshot: DataFrame | None = None) -> DataFrame
         F.lit("timeline").alias("panel"), g, F.col("minute").cast("string").alias("label"),
         F.col("events").cast("double").alias("value"), F.col("event_type").alias("detail"),
     )
-    hist = M.amount_histogram(snap, g).select(
+    hist = M.amount_histogram(snap, g, few_groups=tables.log_is_small).select(
         F.lit("histogram").alias("panel"), g, F.col("bin").cast("string").alias("label"),
         F.col("purchases").cast("double").alias("value"),
         F.concat_ws(" to ", F.col("bin_start").cast("string"), F.col("bin_end").cast("string")).alias("detail"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions import formatting as fmt
+from eventflow.operators.sizing import broadcast_if_small
 
 HISTOGRAM_BINS = 30
 LATEST_N = 50
@@ -51,15 +52,19 @@ def kpis(events: DataFrame, group: str, all_groups: DataFrame | None = None) ->
     )
 
 
-def approx_users(events: DataFrame, group: str, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+def approx_users(
+    events: DataFrame, group: str, exact_below: int = 1000, rsd: float = 0.01, few_groups: bool | None = None
+) -> DataFrame:
     """Approximate distinct users per group with a HyperLogLog sketch.
 
     Within ``rsd`` relative error; groups whose estimate is under
     ``exact_below`` are recounted exactly (they are small by the sketch's
-    own bound), so counts under 100 are always exact.
+    own bound), so counts under 100 are always exact. ``few_groups``
+    says the number of groups is proven small (see ``_small_side``).
     """
     approx = events.groupBy(group).agg(F.approx_count_distinct("user_id", rsd).alias("approx"))
-    small = approx.where(F.col("approx") < exact_below).select(group)
+    # One row per group; a hot group must not become one task of a shuffle join.
+    small = _small_side(approx.where(F.col("approx") < exact_below).select(group), few_groups)
     exact = (
         events.join(small, group, "left_semi")
         .groupBy(group)
@@ -70,6 +75,15 @@ def approx_users(events: DataFrame, group: str, exact_below: int = 1000, rsd: fl
     )
 
 
+def _small_side(per_group: DataFrame, few_groups: bool | None) -> DataFrame:
+    """A one-row-per-group frame for a join with the rows: broadcast when
+    the caller knows the groups are few, counted first when it cannot
+    tell, left to the planner when it knows they are many."""
+    if few_groups is None:
+        return broadcast_if_small(per_group)
+    return F.broadcast(per_group) if few_groups else per_group
+
+
 def by_type(events: DataFrame, group: str) -> DataFrame:
     """Events per type with each type's share of the group's events."""
     counts = events.groupBy(group, "event_type").agg(F.count(F.lit(1)).alias("events"))
@@ -87,15 +101,21 @@ def per_minute(events: DataFrame, group: str) -> DataFrame:
     )
 
 
-def amount_histogram(events: DataFrame, group: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def amount_histogram(
+    events: DataFrame, group: str, bins: int = HISTOGRAM_BINS, few_groups: bool | None = None
+) -> DataFrame:
     """Purchase amounts in ``bins`` equal-width bins between the least and
-    greatest finite amount of each group; empty bins are left out."""
+    greatest finite amount of each group; empty bins are left out.
+    ``few_groups`` says the number of groups is proven small."""
     amount = F.col("amount")
     purchases = events.where(
         (F.col("event_type") == "purchase") & ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
     ).select(group, "amount")
-    # One row per group; joined back as a small side.
-    bounds = purchases.groupBy(group).agg(F.min("amount").alias("lo"), F.max("amount").alias("hi"))
+    # One row per group, broadcast when proven small, so a hot group is
+    # never gathered into one task by a shuffle join.
+    bounds = _small_side(
+        purchases.groupBy(group).agg(F.min("amount").alias("lo"), F.max("amount").alias("hi")), few_groups
+    )
     lo, hi = F.col("lo"), F.col("hi")
     raw_bin = F.floor((amount - lo) * F.lit(bins) / (hi - lo)).cast("int")
     bin_ = F.when(hi == lo, F.lit(0)).otherwise(F.least(raw_bin, F.lit(bins - 1)))

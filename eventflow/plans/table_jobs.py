@@ -129,7 +129,8 @@ def events_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_amount_histogram(spark: SparkSession, data_dir: str, bins: int = M.HISTOGRAM_BINS) -> DataFrame:
     """Purchase amounts in equal-width bins between each table's least and
     greatest amount."""
-    return M.amount_histogram(_tables(spark, data_dir).snapshot(), GROUP, bins)
+    t = _tables(spark, data_dir)
+    return M.amount_histogram(t.snapshot(), GROUP, bins, few_groups=t.log_is_small)
 
 
 def latest_events(spark: SparkSession, data_dir: str, n: int = M.LATEST_N) -> DataFrame:
@@ -155,7 +156,8 @@ def kpi_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct users per non-empty table (within 1%; exact
     for small tables)."""
-    return M.approx_users(_tables(spark, data_dir).snapshot(), GROUP)
+    t = _tables(spark, data_dir)
+    return M.approx_users(t.snapshot(), GROUP, few_groups=t.log_is_small)
 
 
 def as_of_kpis(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:

@@ -14,19 +14,20 @@ files added at or before V and not yet removed at V. Files that no
 commit names are never read, though a plain directory listing would.
 
 The file log is metadata: one row per file, small next to the rows. The
-file list joined to the rows is broadcast when a count proves it small
-(``broadcast_if_small``), so the rows are never shuffled to find their
-file; beyond the bound Spark plans a shuffle join.
+file list joined to the rows is broadcast when one count of the whole log
+proves it small (``log_is_small``), so the rows are never shuffled to find
+their file; beyond the bound Spark plans a shuffle join.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.operators.sizing import broadcast_if_small
+from eventflow.operators.sizing import MAX_BROADCAST_ROWS
 from eventflow.sources.tables import read_table
 
 # Data columns of the events table, in stored order.
@@ -60,6 +61,21 @@ class EventTables:
             commits=read_table(spark, data_dir, "store_commits"),
         )
 
+    @cached_property
+    def log_is_small(self) -> bool:
+        """Whether the whole file log has at most ``MAX_BROADCAST_ROWS`` rows.
+
+        Every file list and every per-table result is no larger than the
+        log, so this one count (metadata only) bounds them all and decides
+        every broadcast of a job over these tables.
+        """
+        return self.files.count() <= MAX_BROADCAST_ROWS
+
+    def small(self, df: DataFrame) -> DataFrame:
+        """``df`` (a subset of the log, or one row per table) marked for
+        broadcast when the log is proven small."""
+        return F.broadcast(df) if self.log_is_small else df
+
     # -- file sets -------------------------------------------------------
 
     def live_files(self) -> DataFrame:
@@ -93,7 +109,7 @@ class EventTables:
     def rows_in(self, files: DataFrame, *file_cols: str) -> DataFrame:
         """Rows of the given files, with table_path (and any other file
         columns asked for) in front of the data columns."""
-        picked = broadcast_if_small(files.select(F.col("path").alias("file_path"), "table_path", *file_cols))
+        picked = self.small(files.select(F.col("path").alias("file_path"), "table_path", *file_cols))
         return self.rows.join(picked, "file_path", "inner").select(
             "table_path", *file_cols, *_data_columns(self.rows)
         )
