@@ -76,6 +76,56 @@ class EventTables:
         broadcast when the log is proven small."""
         return F.broadcast(df) if self.log_is_small else df
 
+    @classmethod
+    def from_ingest_table(cls, spark: SparkSession, table_dir: str, table_path: str | None = None) -> "EventTables":
+        """Describe a table written by the ingest stream (``version=<batch>``
+        folders) as rows, files and commits, so that history, as-of reads,
+        metrics and compaction work on it too.
+
+        Files and commits come from the data files' own metadata columns
+        (no data columns are decoded); each version folder is one
+        streaming commit, dated by its newest file.
+        """
+        name = table_path or table_dir
+        data = (
+            spark.read.option("mergeSchema", "true")
+            .option("basePath", table_dir)
+            .parquet(f"{table_dir}/version=*")
+        )
+        meta = F.col("_metadata")
+        rows = data.select(
+            *[c for c in data.columns if c != "version"], meta["file_path"].alias("file_path")
+        )
+        files = (
+            data.select(
+                meta["file_path"].alias("path"),
+                F.col("version").cast("bigint").alias("added_version"),
+                meta["file_size"].alias("size_bytes"),
+                meta["file_modification_time"].alias("modification_time"),
+            )
+            .distinct()
+            .select(
+                "path",
+                F.lit(name).alias("table_path"),
+                "added_version",
+                F.lit(None).cast("bigint").alias("removed_version"),
+                "size_bytes",
+                "modification_time",
+            )
+        )
+        commits = files.groupBy("table_path", F.col("added_version").alias("version")).agg(
+            F.max("modification_time").alias("commit_ts")
+        ).select(
+            "table_path",
+            "version",
+            "commit_ts",
+            F.lit("STREAMING UPDATE").alias("operation"),
+            F.to_json(F.struct(F.lit("Append").alias("outputMode"), F.col("version").cast("string").alias("epochId"))).alias(
+                "operation_parameters"
+            ),
+        )
+        return cls(rows=rows, files=files, commits=commits)
+
     # -- file sets -------------------------------------------------------
 
     def live_files(self) -> DataFrame:
