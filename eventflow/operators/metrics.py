@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions import formatting as fmt
-from eventflow.operators.sizing import broadcast_if_small
+from eventflow.operators.sizing import broadcast_if_small, partitions_for
 
 HISTOGRAM_BINS = 30
 LATEST_N = 50
@@ -163,14 +163,13 @@ def rank_all(df: DataFrame, group: str, order: list[Column], partitions: int | N
     """Rank every row of each group in ``order`` (1-based), distributed.
 
     A window per group would put a whole group in one task. Instead rows
-    are range-partitioned on (group, order), sorted within partitions and
-    numbered locally; each (group, partition) then gets the number of
+    are range-partitioned on (group, order) into partitions of about
+    256 MB, sorted within partitions and numbered locally; each (group, partition) then gets the number of
     rows of its group held by earlier partitions, from a small
     per-partition count table. The partitioned rows are checkpointed so
     the count and the numbering see the same partitioning.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(df)
     order_all = [F.col(group).asc()] + order
     ranged = df.repartitionByRange(n, *order_all).sortWithinPartitions(*order_all)
     numbered = ranged.select(

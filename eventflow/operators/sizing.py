@@ -19,3 +19,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (from file sizes and the
+    columns read), or None when it cannot tell."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def partitions_for(df: DataFrame, bytes_per_partition: int = 256 * 1024 * 1024) -> int:
+    """Enough partitions that each holds about ``bytes_per_partition`` of
+    ``df``, and never fewer than the session's shuffle partitions."""
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = estimated_bytes(df)
+    if size is None:
+        return base
+    return max(base, -(-size // bytes_per_partition))
