@@ -139,3 +139,18 @@ def test_live_metrics_equal_batch(spark, scratch, topic):
 
     live.start_reject_counts(_source(spark, topic), f"{scratch}/rj", f"{scratch}/rc", available_now=True).awaitTermination()
     assert [tuple(r) for r in live.latest_output(spark, f"{scratch}/rj").collect()] == [("user-events", "not_object", 3)]
+
+
+def test_live_kpis_survive_restart(spark, scratch, topic):
+    out, ckpt = f"{scratch}/kpi", f"{scratch}/kc"
+    for q in live.start_kpis(_source(spark, topic), out, ckpt, available_now=True):
+        q.awaitTermination()
+    first = live.read_kpis(spark, out).collect()[0]
+    write_file(spark, topic, "part9", batch_rows(200, 10))
+    for q in live.start_kpis(_source(spark, topic), out, ckpt, available_now=True):
+        q.awaitTermination()
+    second = live.read_kpis(spark, out).collect()[0]
+    assert second["total_events"] == first["total_events"] + 10
+    all_records = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic)
+    clean = ingest.parse_records(all_records).where("reason IS NULL")
+    assert second["unique_users"] == clean.select("user_id").distinct().count()
