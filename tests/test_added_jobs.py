@@ -48,3 +48,34 @@ def test_late_event_share(spark, sf001):
             expected[key][1] += 1
     got = {(r["table_path"], r["day"]): [r["events"], r["late_events"], r["no_event_time"]] for r in table_jobs.late_event_share(spark, sf001).collect()}
     assert got == dict(expected)
+
+
+def test_topic_throughput(spark, sf001):
+    from eventflow.plans import topic_jobs
+
+    expected = defaultdict(lambda: [0, 0, 0, set()])
+    for r in spark.read.parquet(f"{sf001}/topic_records.parquet").collect():
+        hour = r["timestamp"].replace(minute=0, second=0, microsecond=0)
+        e = expected[(r["topic"], r["partition"], hour)]
+        e[0] += 1
+        e[1] += len(r["value"]) if r["value"] is not None else 0
+        e[2] += r["value"] is None
+        if r["key"] is not None:
+            e[3].add(bytes(r["key"]))
+    got = {(r["topic"], r["partition"], r["hour"]): [r["messages"], r["payload_bytes"], r["tombstones"], r["distinct_keys"]]
+           for r in topic_jobs.topic_throughput(spark, sf001).collect()}
+    assert got == {k: [v[0], v[1], v[2], len(v[3])] for k, v in expected.items()}
+
+
+def test_draft_quality_by_day(spark, sf001):
+    import json_models as JM
+    from eventflow.plans import contract_checks
+
+    drafts, bad = defaultdict(set), defaultdict(set)
+    for r in spark.read.parquet(f"{sf001}/event_drafts.parquet").collect():
+        key = (r["source"], r["created_at"].date())
+        drafts[key].add(r["draft_id"])
+        if JM.contract_violations(r["body"]):
+            bad[key].add(r["draft_id"])
+    got = {(r["source"], r["day"]): (r["drafts"], r["failing"]) for r in contract_checks.draft_quality_by_day(spark, sf001).collect()}
+    assert got == {k: (len(v), len(bad[k])) for k, v in drafts.items()}
