@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.sizing import MAX_BROADCAST_ROWS
 from eventflow.sources.tables import read_table
+from eventflow.streaming.ingest import read_ingested
 
 # Data columns of the events table, in stored order.
 DATA_COLUMNS = (
@@ -87,11 +88,7 @@ class EventTables:
         streaming commit, dated by its newest file.
         """
         name = table_path or table_dir
-        data = (
-            spark.read.option("mergeSchema", "true")
-            .option("basePath", table_dir)
-            .parquet(f"{table_dir}/version=*")
-        )
+        data = read_ingested(spark, table_dir)
         meta = F.col("_metadata")
         rows = data.select(
             *[c for c in data.columns if c != "version"], meta["file_path"].alias("file_path")

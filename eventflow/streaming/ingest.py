@@ -109,16 +109,33 @@ def start_ingest(
     return writer.start()
 
 
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Version folders whose write finished (they hold a _SUCCESS marker)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
 def read_ingested(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame:
     """Read the table the ingest writes, optionally as of a version.
 
-    Versions are partition folders, so ``version <= v`` prunes folders;
-    columns added by later batches read NULL in earlier rows.
+    Only versions whose write finished are read, so a reader never sees a
+    batch that is still being written or was cut short. Columns added by
+    later batches read NULL in earlier rows.
     """
-    df = spark.read.option("mergeSchema", "true").option("basePath", table_dir).parquet(f"{table_dir}/version=*")
-    if version is not None:
-        df = df.where(F.col("version") <= F.lit(version))
-    return df
+    versions = [v for v in committed_versions(spark, table_dir) if version is None or v <= version]
+    if not versions:
+        raise FileNotFoundError(f"no committed versions under {table_dir}")
+    paths = [f"{table_dir}/version={v}" for v in versions]
+    return spark.read.option("mergeSchema", "true").option("basePath", table_dir).parquet(*paths)
 
 
 def batch_counts(spark: SparkSession, table_dir: str) -> DataFrame:
