@@ -78,7 +78,16 @@ def lenient_load(raw: bytes | None):
     try:
         obj = json.loads(text)
     except (ValueError, RecursionError):
-        return text, None, "'" not in text
+        if "'" not in text:
+            return text, None, True
+        if '"' in text:
+            return text, None, False
+        # Single-quoted JSON with no double quotes inside reads the same
+        # once the quotes are swapped.
+        try:
+            obj = json.loads(text.replace("'", '"'))
+        except (ValueError, RecursionError):
+            return text, None, True
     return text, (obj if isinstance(obj, dict) else None), True
 
 
