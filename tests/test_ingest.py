@@ -161,3 +161,12 @@ def test_parse_happens_once(spark, sf001):
     # One main parse, plus the conditional check for payloads holding ']'.
     assert plan.count("from_json") == 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_replay_from_offsets(spark, sf001):
+    full = ingest_jobs.topic_replay(spark, sf001)
+    first = full.groupBy("topic", "partition").agg(F.min("offset").alias("m")).collect()
+    t, p, m = first[0]["topic"], first[0]["partition"], first[0]["m"]
+    part = full.where((F.col("topic") == t) & (F.col("partition") == p))
+    resumed = ingest_jobs.topic_replay(spark, sf001, {(t, p): m + 10})
+    assert resumed.count() == full.count() - part.where(F.col("offset") < m + 10).count()
