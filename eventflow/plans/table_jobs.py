@@ -220,3 +220,37 @@ def late_event_share(spark: SparkSession, data_dir: str, lag_seconds: int = 3600
         "table_path", "day", "events", "late_events", (F.col("late_events") / F.col("events")).alias("late_share"),
         "no_event_time", "max_lateness_h",
     )
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and session (the session_id column added to the table
+    later; rows without one are left out): events, distinct users, first
+    and last event time, purchases and purchase revenue."""
+    snap = _tables(spark, data_dir).snapshot().where(F.col("session_id").isNotNull())
+    return snap.groupBy(GROUP, "session_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("user_id").alias("users"),
+        F.min("event_ts").alias("first_event_ts"),
+        F.max("event_ts").alias("last_event_ts"),
+        F.count(F.when(F.col("event_type") == "purchase", 1)).alias("purchases"),
+        M.revenue_expr(F.col("event_type"), F.col("amount")).alias("revenue"),
+    )
+
+
+def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table: distinct users who viewed, clicked, added to cart and
+    purchased, and how many purchasers also added to cart. Users are
+    reduced to one row per (table, user) with a flag per type first, so
+    the distinct counts need no row expansion and a hot user is one row."""
+    snap = _tables(spark, data_dir).snapshot()
+    per_user = snap.groupBy(GROUP, "user_id").agg(
+        *[F.max(F.col("event_type") == t).alias(t) for t in ("view", "click", "add_to_cart", "purchase")]
+    )
+    return per_user.groupBy(GROUP).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count(F.when(F.col("view"), 1)).alias("viewers"),
+        F.count(F.when(F.col("click"), 1)).alias("clickers"),
+        F.count(F.when(F.col("add_to_cart"), 1)).alias("cart_adders"),
+        F.count(F.when(F.col("purchase"), 1)).alias("purchasers"),
+        F.count(F.when(F.col("purchase") & F.col("add_to_cart"), 1)).alias("purchasers_with_cart"),
+    )
