@@ -154,3 +154,31 @@ def test_live_kpis_survive_restart(spark, scratch, topic):
     all_records = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic)
     clean = ingest.parse_records(all_records).where("reason IS NULL")
     assert second["unique_users"] == clean.select("user_id").distinct().count()
+
+
+def test_stream_publisher_checks_each_batch(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from eventflow.streaming.publish import start_publisher
+
+    outbox = f"{scratch}/outbox"
+    os.makedirs(outbox)
+    schema = pa.schema([("draft_id", pa.int64()), ("source", pa.string()), ("created_at", pa.timestamp("us", tz="UTC")), ("body", pa.string())])
+
+    def drop(name, rows):
+        cols = list(zip(*rows))
+        pq.write_table(pa.Table.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(cols, schema)], schema=schema), f"{outbox}/{name}.parquet")
+
+    good = payload(1, T0).decode()
+    drop("a", [(1, "web", T0.replace(tzinfo=dt.timezone.utc), good), (2, "web", T0.replace(tzinfo=dt.timezone.utc), good)])
+    stream = spark.readStream.schema("draft_id bigint, source string, created_at timestamp, body string").option("maxFilesPerTrigger", 1).parquet(outbox)
+    start_publisher(stream, f"{scratch}/pc", topic_dir=f"{scratch}/topic", available_now=True).awaitTermination()
+    published = spark.read.parquet(f"{scratch}/topic")
+    assert published.count() == 2 and {bytes(r["key"]).hex() for r in published.collect()} == {"00000001"}
+
+    drop("b", [(3, "web", T0.replace(tzinfo=dt.timezone.utc), "{not json")])
+    q = start_publisher(stream, f"{scratch}/pc", topic_dir=f"{scratch}/topic", available_now=True)
+    with pytest.raises(Exception, match="Schema violation"):
+        q.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/topic").count() == 2
