@@ -10,7 +10,8 @@ rejected counts of each batch to ``<table>/_batches``.
 
 A new checkpoint restarts batch ids at 0, which would overwrite old
 versions, so starting a fresh checkpoint on a table that already holds
-data is refused.
+data is refused. With the Delta connector the batch is instead appended
+to a Delta table, made idempotent by Delta's transaction identifiers.
 """
 
 from __future__ import annotations
@@ -48,7 +49,30 @@ def _table_has_versions(spark: SparkSession, table_dir: str) -> bool:
     return any(s.getPath().getName().startswith("version=") for s in fs.listStatus(hpath))
 
 
-def write_batch(table_dir: str, quarantine_dir: str | None) -> Callable[[DataFrame, int], None]:
+def _write_version(df: DataFrame, table_dir: str, batch_id: int, sink_format: str, app_id: str) -> None:
+    """Write one batch's rows so that a replay of the batch replaces them.
+
+    Parquet: the folder ``version=<batch id>`` is overwritten. Delta: an
+    append made idempotent by Delta's (txnAppId, txnVersion) pair, which
+    skips a batch id already written by this query; new columns merge
+    into the table schema.
+    """
+    if sink_format == "delta":
+        (
+            df.write.format("delta")
+            .mode("append")
+            .option("mergeSchema", "true")
+            .option("txnAppId", app_id)
+            .option("txnVersion", batch_id)
+            .save(table_dir)
+        )
+    else:
+        df.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+
+
+def write_batch(
+    table_dir: str, quarantine_dir: str | None, sink_format: str = "parquet", app_id: str = "eventflow-ingest"
+) -> Callable[[DataFrame, int], None]:
     """The foreachBatch function: clean one micro-batch, write it as a version."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -59,12 +83,12 @@ def write_batch(table_dir: str, quarantine_dir: str | None) -> Callable[[DataFra
             clean = parsed.where(F.col("reason").isNull()).select(
                 *[c for c in CLEAN_COLUMNS if c != "ingested_at"], stamp.alias("ingested_at")
             )
-            clean.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+            _write_version(clean, table_dir, batch_id, sink_format, app_id)
             rejected = parsed.where(F.col("reason").isNotNull()).select(
                 "topic", "partition", "offset", "json_str", "reason", stamp.alias("ingested_at")
             )
             if quarantine_dir:
-                rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/version={batch_id}")
+                _write_version(rejected, quarantine_dir, batch_id, sink_format, app_id + "-rejects")
             counts = parsed.agg(
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
                 F.count(F.when(F.col("reason").isNull(), 1)).alias("kept"),
@@ -86,21 +110,24 @@ def start_ingest(
     trigger: str = DEFAULT_TRIGGER,
     available_now: bool = False,
     query_name: str | None = None,
+    sink_format: str = "parquet",
 ) -> StreamingQuery:
     """Start the ingest stream over ``source`` (a streaming envelope
     DataFrame from ``eventflow.sources.topic``). Returns the running query.
 
     ``trigger`` is the processing-time interval; ``available_now`` instead
     reads everything available at start, in one or more batches, then
-    stops (a bounded backfill).
+    stops (a bounded backfill). ``sink_format`` is "parquet" (version
+    folders) or "delta" (when the Delta connector is present).
     """
     fresh_checkpoint = not _has_entries(spark, os.path.join(checkpoint_dir, "commits"))
-    if fresh_checkpoint and _table_has_versions(spark, table_dir):
+    if sink_format == "parquet" and fresh_checkpoint and _table_has_versions(spark, table_dir):
         raise RuntimeError(
             f"refusing to start a new checkpoint at {checkpoint_dir}: table {table_dir} already holds "
             "versions, and restarted batch ids would overwrite them"
         )
-    writer = source.writeStream.foreachBatch(write_batch(table_dir, quarantine_dir)).option(
+    app_id = f"eventflow-ingest:{checkpoint_dir}"
+    writer = source.writeStream.foreachBatch(write_batch(table_dir, quarantine_dir, sink_format, app_id)).option(
         "checkpointLocation", checkpoint_dir
     )
     if query_name:
