@@ -34,16 +34,7 @@ CLEAN_COLUMNS = (
     "ingested_at",
 )
 
-_PARSED_COLUMNS = (
-    "event_id",
-    "user_id",
-    "event_type",
-    "product_id",
-    "amount",
-    "timestamp",
-    "event_ts",
-    "reason",
-)
+_TYPED_COLUMNS = ("event_id", "user_id", "event_type", "product_id", "amount", "timestamp", "event_ts")
 
 
 def decode_envelope(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -67,8 +58,9 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     event_ts, reason (NULL when kept), then the columns named in ``keep``.
     Nothing is dropped.
 
-    The payload is parsed once (``with_parse``) however many columns and
-    filters read the result.
+    The payload is parsed once (``with_parse``), and the typed fields are
+    produced once by a second generator, so neither a filter on the
+    reason nor the reason itself evaluates them again.
     """
     decoded = decode_envelope(records, keep)
     once = with_parse(decoded, "_parse", lenient_parse(F.col("json_str")))
@@ -76,15 +68,20 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     once = once.select("*", *field_kinds(F.col("_fields")))
     kinds = {k: F.col(f"_kind_{k}") for k in EVENT_KEYS}
     event = event_fields(F.col("_fields"), kinds)
-    reason = reject_reason(F.col("_null_value"), F.col("_fields"), event)
-    return once.select(
+    typed = once.select(
+        "topic", "partition", "offset", "kafka_ts", "json_str", "_fields", "_null_value", *keep,
+        F.inline(F.array(F.struct(*[event[c].alias(c) for c in _TYPED_COLUMNS]))),
+    )
+    columns = {c: F.col(c) for c in _TYPED_COLUMNS}
+    reason = reject_reason(F.col("_null_value"), F.col("_fields"), columns)
+    return typed.select(
         "topic",
         "partition",
         "offset",
         "kafka_ts",
         "json_str",
         F.col("_fields").isNotNull().alias("is_object"),
-        *[event[c].alias(c) for c in ("event_id", "user_id", "event_type", "product_id", "amount", "timestamp", "event_ts")],
+        *_TYPED_COLUMNS,
         reason.alias("reason"),
         *keep,
     )
