@@ -16,7 +16,7 @@ table is checked in one pass with no per-row Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.payload import (
@@ -26,8 +26,10 @@ from eventflow.functions.payload import (
     is_integral,
     is_number,
     is_string,
+    one_object,
     parse_columns,
     variant_kind,
+    with_parse,
 )
 
 # Rule names, as reported in violations.
@@ -60,16 +62,41 @@ def strict_parse(body: Column) -> Column:
     return parse_columns(body, STRICT_OPTIONS, "map<string,variant>")
 
 
+def object_view(entries: Column) -> Column:
+    """The parsed object (a map that keeps repeated keys) as a struct:
+    ``keys``, its distinct keys in first-seen order, and one variant field
+    per declared key holding that key's last value (SQL NULL when absent,
+    a variant null for a JSON null). NULL when the body was not one
+    object. Build it once per row (``with_strict_object``): the rules then
+    read plain fields instead of searching the map again."""
+    fields = [_last_value(entries, key).alias(key) for key in EVENT_KEYS]
+    return F.when(entries.isNotNull(), F.struct(F.array_distinct(F.map_keys(entries)).alias("keys"), *fields))
+
+
+def _last_value(entries: Column, key: str) -> Column:
+    matches = F.filter(F.map_entries(entries), lambda e: e["key"] == F.lit(key))
+    return F.try_element_at(matches, F.lit(-1))["value"]
+
+
+def with_strict_object(df: DataFrame, text_col: str, name: str = "_obj") -> DataFrame:
+    """Add column ``name``: the ``object_view`` of ``text_col`` parsed
+    strictly, or NULL unless it is exactly one strict JSON object. The
+    text is parsed once and the view built once per row."""
+    parsed = with_parse(df, "_strict", strict_parse(F.col(text_col)))
+    mapped = parsed.select(*df.columns, one_object(F.col("_strict")).alias("_entries"))
+    viewed = with_parse(mapped, name, object_view(F.col("_entries")))
+    return viewed.select(*df.columns, name)
+
+
 def object_keys(obj: Column) -> Column:
     """Distinct keys of a parsed object, in first-seen order."""
-    return F.array_distinct(F.map_keys(obj))
+    return obj["keys"]
 
 
 def member(obj: Column, key: str) -> Column:
-    """Value of key in a parsed object; a repeated key keeps its last value.
-    SQL NULL when absent, a variant null for a JSON null."""
-    matches = F.filter(F.map_entries(obj), lambda e: e["key"] == F.lit(key))
-    return F.try_element_at(matches, F.lit(-1))["value"]
+    """Value of a declared key in a parsed object (its last value when
+    repeated). SQL NULL when absent, a variant null for a JSON null."""
+    return obj[key]
 
 
 def member_json_text(body: Column, key: str) -> Column:
@@ -83,7 +110,7 @@ def member_json_text(body: Column, key: str) -> Column:
 
 
 def has_key(obj: Column, key: str) -> Column:
-    return F.array_contains(F.map_keys(obj), F.lit(key))
+    return F.array_contains(obj["keys"], F.lit(key))
 
 
 def is_integer_value(v: Column) -> Column:
@@ -116,8 +143,8 @@ def number_value(v: Column) -> Column:
 def rule_columns(obj: Column) -> dict[str, Column]:
     """One boolean column per rule (True = broken) for a parsed object.
 
-    ``obj`` is ``one_object(strict_parse(body))``; when it is NULL only the
-    object rule is reported.
+    ``obj`` is the object view made by ``with_strict_object``; when it is
+    NULL only the object rule is reported.
     """
     values = {k: member(obj, k) for k in EVENT_KEYS}
     keys = object_keys(obj)

@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions import contract as C
-from eventflow.functions.payload import EVENT_KEYS, one_object, to_json_text, with_parse, variant_kind
+from eventflow.functions.payload import EVENT_KEYS, to_json_text, variant_kind
 
 
 def with_contract(df: DataFrame, text_col: str = "body") -> DataFrame:
     """Add ``_obj``: the strictly parsed object of ``text_col`` (NULL unless
     it is exactly one strict JSON object). The text is parsed once."""
-    parsed = with_parse(df, "_strict", C.strict_parse(F.col(text_col)))
-    return parsed.select(*df.columns, one_object(F.col("_strict")).alias("_obj"))
+    return C.with_strict_object(df, text_col, "_obj")
 
 
 def with_violations(df: DataFrame, text_col: str = "body") -> DataFrame:
