@@ -97,3 +97,15 @@ def test_directory_scan_unions_by_name(spark, scratch):
         shutil.copy(f, f"{scratch}/table/part-{i}.parquet")
     rows = sorted(tuple(r) for r in read_data_files(spark, f"{scratch}/table").select("event_id", "session_id").collect())
     assert rows == [("a", None), ("b", "s")]
+
+
+def test_compaction_and_append_with_nothing_to_do(spark, scratch, tables):
+    emptied = EventTables(
+        rows=tables.rows, files=tables.files.withColumn("removed_version", F.coalesce("removed_version", F.lit(10**6))),
+        commits=tables.commits,
+    )
+    result = MT.compact(spark, emptied, f"{scratch}/c")
+    row = result.summary.collect()[0]
+    assert (row["rows"], row["files_before"], row["files_after"]) == (0, 0, 0)
+    same = MT.append_batch(spark, tables, tables.snapshot().limit(0), f"{scratch}/a")
+    assert same is tables
