@@ -124,6 +124,11 @@ def is_integer_value(v: Column) -> Column:
     return is_integral(v) | decimal_whole | double_whole
 
 
+def integer_value(v: Column) -> Column:
+    """An integer-valued JSON number as decimal(38,0), else NULL."""
+    return F.when(is_integer_value(v), F.try_variant_get(v, "$", "decimal(38,0)"))
+
+
 def type_ok(key: str, v: Column) -> Column:
     if key in STRING_KEYS:
         return is_string(v)

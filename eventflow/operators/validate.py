@@ -135,17 +135,23 @@ def bad_datetimes(drafts: DataFrame) -> DataFrame:
     return rows.groupBy("draft_id").agg(F.any_value("timestamp_text").alias("timestamp_text"))
 
 
-def gate(drafts: DataFrame) -> DataFrame:
+def gate(drafts: DataFrame, max_user_id: int | None = None) -> DataFrame:
     """Fail fast on the first draft (by created_at, then draft_id) that
     breaks the contract; otherwise one row with the number of rows checked.
 
-    The whole outbox is checked in one aggregation before anything else
+    With ``max_user_id``, a passing draft whose user_id is larger also
+    fails (rule ``key_size``: its id does not fit the message key). The
+    whole outbox is checked in one aggregation before anything else
     happens; the error is raised when the result is computed, so a caller
     that writes only after computing it writes nothing on failure.
     """
     checked = with_contract(drafts.select("draft_id", "created_at", "body"))
     rule = C.first_violation(F.col("_obj"))
-    per_row = checked.select("draft_id", "created_at", rule.alias("rule"), C.violations(F.col("_obj")).alias("all_rules"))
+    if max_user_id is not None:
+        too_large = C.integer_value(C.member(F.col("_obj"), "user_id")) > F.lit(max_user_id)
+        rule = F.coalesce(rule, F.when(too_large, F.lit("key_size")))
+    all_rules = F.array_union(C.violations(F.col("_obj")), F.array_compact(F.array(F.when(rule == "key_size", rule))))
+    per_row = checked.select("draft_id", "created_at", rule.alias("rule"), all_rules.alias("all_rules"))
     failing = F.struct("created_at", "draft_id", "rule", "all_rules")
     summary = per_row.agg(
         F.count(F.lit(1)).alias("n"),
