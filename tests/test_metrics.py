@@ -97,3 +97,17 @@ def test_kpi_text(spark):
     k = M.kpi_text(M.kpis(rows(spark, data), "table_path"), "table_path").collect()[0]
     assert k["total_text"] == "12,345" and k["users_text"] == "12,345"
     assert k["revenue_text"] == "$15,239,902.50" and k["last_text"] == "10:30:10"
+
+
+def test_dashboard_refresh_loop(spark, sf001):
+    from eventflow.operators import dashboard
+    from eventflow.sources.store import EventTables
+
+    seen = []
+    dashboard.run(lambda: EventTables.load(spark, sf001), lambda df: seen.append(df.groupBy("panel").count().collect()),
+                  every_seconds=0.0, refreshes=2)
+    assert len(seen) == 2
+    panels = {r["panel"] for r in seen[0]}
+    assert panels == {"kpi", "type_share", "timeline", "histogram", "latest"}
+    counts = {r["panel"]: r["count"] for r in seen[0]}
+    assert counts["kpi"] == 4 and counts["latest"] == 50
