@@ -35,6 +35,7 @@ CLEAN_COLUMNS = (
 )
 
 _TYPED_COLUMNS = ("event_id", "user_id", "event_type", "product_id", "amount", "timestamp", "event_ts")
+_REASON_COLUMNS = ("event_id", "user_id", "event_type", "amount")
 
 
 def decode_envelope(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -50,13 +51,16 @@ def decode_envelope(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     )
 
 
-def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_records(
+    records: DataFrame, keep: tuple[str, ...] = (), typed: tuple[str, ...] = _TYPED_COLUMNS
+) -> DataFrame:
     """Every record with its parsed event fields and reject reason.
 
     Output: topic, partition, offset, kafka_ts, json_str, is_object,
     event_id, user_id, event_type, product_id, amount, timestamp (text),
     event_ts, reason (NULL when kept), then the columns named in ``keep``.
-    Nothing is dropped.
+    Nothing is dropped. ``typed`` narrows the typed fields produced (the
+    reason needs only event_id, user_id, event_type and amount).
 
     The payload is parsed once (``with_parse``), and the typed fields are
     produced once by a second generator, so neither a filter on the
@@ -68,20 +72,20 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     once = once.select("*", *field_kinds(F.col("_fields")))
     kinds = {k: F.col(f"_kind_{k}") for k in EVENT_KEYS}
     event = event_fields(F.col("_fields"), kinds)
-    typed = once.select(
+    with_types = once.select(
         "topic", "partition", "offset", "kafka_ts", "json_str", "_fields", "_null_value", *keep,
-        F.inline(F.array(F.struct(*[event[c].alias(c) for c in _TYPED_COLUMNS]))),
+        F.inline(F.array(F.struct(*[event[c].alias(c) for c in typed]))),
     )
-    columns = {c: F.col(c) for c in _TYPED_COLUMNS}
+    columns = {c: F.col(c) for c in typed}
     reason = reject_reason(F.col("_null_value"), F.col("_fields"), columns)
-    return typed.select(
+    return with_types.select(
         "topic",
         "partition",
         "offset",
         "kafka_ts",
         "json_str",
         F.col("_fields").isNotNull().alias("is_object"),
-        *_TYPED_COLUMNS,
+        *typed,
         reason.alias("reason"),
         *keep,
     )
@@ -121,5 +125,5 @@ def rejected_events(records: DataFrame) -> DataFrame:
 
 def ingest_verdict(records: DataFrame) -> DataFrame:
     """Whether the ingest keeps each record (never NULL)."""
-    parsed = parse_records(records)
+    parsed = parse_records(records, typed=_REASON_COLUMNS)
     return parsed.select("topic", "partition", "offset", F.col("reason").isNull().alias("kept"))
