@@ -200,3 +200,53 @@ def kpi_text(kpi: DataFrame, group: str) -> DataFrame:
         fmt.dollars(F.col("purchase_revenue")).alias("revenue_text"),
         fmt.time_of_day(F.col("last_ingested")).alias("last_text"),
     )
+
+
+def gap_sessions(events: DataFrame, group: str, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions per (group, user): maximal runs of events, in event time,
+    with no gap longer than ``gap_seconds``. Events without an event time
+    are left out.
+
+    Two events in the same ``gap_seconds``-wide time bucket are always in
+    the same session, so rows are first reduced to one row per (group,
+    user, bucket) with map-side partial aggregation: a hot user never
+    reaches one task whole. A window per user then chains buckets, and it
+    holds at most (time span / gap) rows per user, however many events
+    the user sends.
+    """
+    micros = F.unix_micros(F.col("event_ts"))
+    bucket = F.floor(micros / F.lit(gap_seconds * 1_000_000)).cast("bigint")
+    amount = F.col("amount")
+    per_bucket = (
+        events.where(F.col("event_ts").isNotNull())
+        .groupBy(group, "user_id", bucket.alias("_bucket"))
+        .agg(
+            F.min(micros).alias("_first"),
+            F.max(micros).alias("_last"),
+            F.count(F.lit(1)).alias("events"),
+            F.count(F.when(F.col("event_type") == "purchase", 1)).alias("purchases"),
+            F.sum(F.when((F.col("event_type") == "purchase") & ~F.isnan(amount), amount)).alias("revenue"),
+        )
+    )
+    by_user = Window.partitionBy(group, "user_id").orderBy("_bucket")
+    gap = F.col("_first") - F.lag("_last").over(by_user)
+    breaks = per_bucket.select("*", F.coalesce((gap > F.lit(gap_seconds * 1_000_000)).cast("int"), F.lit(1)).alias("_new"))
+    numbered = breaks.select("*", F.sum("_new").over(by_user.rowsBetween(Window.unboundedPreceding, 0)).alias("session"))
+    sessions = numbered.groupBy(group, "user_id", "session").agg(
+        F.min("_first").alias("_start"),
+        F.max("_last").alias("_end"),
+        F.sum("events").alias("events"),
+        F.sum("purchases").alias("purchases"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+    )
+    return sessions.select(
+        group,
+        "user_id",
+        F.col("session").cast("int").alias("session"),
+        F.timestamp_micros("_start").alias("session_start"),
+        F.timestamp_micros("_end").alias("session_end"),
+        ((F.col("_end") - F.col("_start")) / F.lit(1e6)).alias("duration_seconds"),
+        "events",
+        "purchases",
+        "revenue",
+    )

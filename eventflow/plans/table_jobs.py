@@ -254,3 +254,10 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("purchase"), 1)).alias("purchasers"),
         F.count(F.when(F.col("purchase") & F.col("add_to_cart"), 1)).alias("purchasers_with_cart"),
     )
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Per table and user, sessions cut by a gap of more than 30 minutes
+    (by default) in event time: session number, start, end, duration,
+    events, purchases and purchase revenue."""
+    return M.gap_sessions(_tables(spark, data_dir).snapshot(), GROUP, gap_seconds)

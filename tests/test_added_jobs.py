@@ -79,3 +79,41 @@ def test_draft_quality_by_day(spark, sf001):
             bad[key].add(r["draft_id"])
     got = {(r["source"], r["day"]): (r["drafts"], r["failing"]) for r in contract_checks.draft_quality_by_day(spark, sf001).collect()}
     assert got == {k: (len(v), len(bad[k])) for k, v in drafts.items()}
+
+
+def test_user_sessions_brute_force(spark, sf001):
+    from eventflow.plans import table_jobs
+
+    files, _, rows = _rows(spark, sf001)
+    per_user = defaultdict(list)
+    for r in rows:
+        f = files.get(r["file_path"])
+        if f is None or f["added_version"] is None or f["removed_version"] is not None or r["event_ts"] is None:
+            continue
+        per_user[(f["table_path"], r["user_id"])].append(r)
+    expected = {}
+    for key, evs in per_user.items():
+        evs.sort(key=lambda r: r["event_ts"])
+        n, start, last, count = 0, None, None, 0
+        for r in evs:
+            if last is None or (r["event_ts"] - last).total_seconds() > 1800:
+                if last is not None:
+                    expected[key + (n,)] = (start, last, count)
+                n, start, count = n + 1, r["event_ts"], 0
+            last, count = r["event_ts"], count + 1
+        expected[key + (n,)] = (start, last, count)
+    got = {(r["table_path"], r["user_id"], r["session"]): (r["session_start"], r["session_end"], r["events"])
+           for r in table_jobs.user_sessions(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_user_sessions_gap_edges(spark):
+    import datetime as dt
+
+    from eventflow.operators import metrics as M
+
+    t0 = dt.datetime(2026, 3, 2, 10, 0, 0)
+    times = [t0, t0 + dt.timedelta(minutes=30), t0 + dt.timedelta(minutes=60, seconds=1), t0 + dt.timedelta(minutes=89)]
+    df = spark.createDataFrame([("t", 7, "view", 1.0, ts) for ts in times], "table_path string, user_id int, event_type string, amount double, event_ts timestamp")
+    got = sorted((r["session"], r["events"]) for r in M.gap_sessions(df, "table_path").collect())
+    assert got == [(1, 2), (2, 2)]  # exactly 30 minutes stays in the session; 30 min 1 s starts a new one
