@@ -153,7 +153,9 @@ def top_n(df: DataFrame, group: str, order: list[Column], n: int) -> DataFrame:
     """The first n rows of each group in ``order``, with a 1-based rank.
 
     Planned with a map-side group limit: each task keeps only its n best
-    rows per group before the shuffle.
+    rows per group before the shuffle. Spark inserts that limit for n up
+    to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by
+    default); for a larger n use ``rank_all`` and filter the ranks.
     """
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return df.select("*", rank.alias("rank")).where(F.col("rank") <= n)
