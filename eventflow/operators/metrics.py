@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions import formatting as fmt
 from eventflow.operators.sizing import broadcast_if_small, partitions_for
+from eventflow.session import checkpoint_root
 
 HISTOGRAM_BINS = 30
 LATEST_N = 50
@@ -171,6 +172,7 @@ def rank_all(df: DataFrame, group: str, order: list[Column], partitions: int | N
     per-partition count table. The partitioned rows are checkpointed so
     the count and the numbering see the same partitioning.
     """
+    checkpoint_root(df.sparkSession)
     n = partitions or partitions_for(df)
     order_all = [F.col(group).asc()] + order
     ranged = df.repartitionByRange(n, *order_all).sortWithinPartitions(*order_all)
