@@ -123,10 +123,16 @@ def to_json_text(v: Column) -> Column:
 
 
 def string_or_number_text(v: Column, kind: Column | None = None) -> Column:
-    """A string value, or a number's text; anything else gives NULL."""
-    return F.when(is_string(v, kind), F.variant_get(v, "$", "string")).when(
-        is_number(v, kind), v.cast("string")
-    )
+    """A string value, or a number's text; anything else gives NULL.
+
+    A number written with a fraction keeps one: the parsed value of 42.0
+    is an integral decimal, which would read "42", so it reads "42.0".
+    """
+    k = variant_kind(v) if kind is None else kind
+    text = v.cast("string")
+    whole_decimal = k.startswith("DECIMAL") & k.endswith(",0)")
+    number_text = F.when(whole_decimal, F.concat(text, F.lit(".0"))).otherwise(text)
+    return F.when(is_string(v, k), F.variant_get(v, "$", "string")).when(is_number(v, k), number_text)
 
 
 def as_int32(v: Column, kind: Column | None = None) -> Column:

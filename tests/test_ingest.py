@@ -106,6 +106,7 @@ def test_clean_plus_rejected_is_everything(spark, matrix_records):
 def test_parsed_fields(matrix_records):
     rows = {r["offset"]: r for r in ingest.parse_records(matrix_records).collect()}
     assert rows[8]["event_id"] == "5"
+    assert rows[12]["user_id"] is None
     assert rows[16]["product_id"] is None
     assert math.isnan(rows[20]["amount"])
     assert rows[22]["event_ts"] is None and rows[22]["timestamp"] == "soon"
@@ -170,3 +171,11 @@ def test_replay_from_offsets(spark, sf001):
     part = full.where((F.col("topic") == t) & (F.col("partition") == p))
     resumed = ingest_jobs.topic_replay(spark, sf001, {(t, p): m + 10})
     assert resumed.count() == full.count() - part.where(F.col("offset") < m + 10).count()
+
+
+def test_number_text_keeps_its_fraction(spark):
+    # Made-up payloads for the test.
+    values = [b'{"event_id": 42.0}', b'{"event_id": 5.50}', b'{"event_id": 7}', b'{"event_id": 1e2}']
+    rows = [(None, v, "t", 0, i, None, 0) for i, v in enumerate(values)]
+    got = {r["offset"]: r["event_id"] for r in ingest.parse_records(spark.createDataFrame(rows, ENVELOPE_SCHEMA)).collect()}
+    assert got == {0: "42.0", 1: "5.5", 2: "7", 3: "100.0"}
