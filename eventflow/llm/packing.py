@@ -113,8 +113,8 @@ def tokenised(encoder: TokenIds):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, ids in zip(batch["doc_id"], batch["text"], encoder.encode(batch["text"].tolist())):
-                ids = np.append(ids, np.uint32(SEPARATOR))
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                ids = np.append(encoder.encode(text), np.uint32(SEPARATOR))
                 whole = len(ids) // WINDOW * WINDOW
                 rest = ids[whole:]
                 near = int((rest * HASH).min()) if len(rest) else 0
@@ -155,7 +155,7 @@ def pack(docs: DataFrame, tokenizer: str) -> DataFrame:
     ids, ids_crc32 (of the ids as little-endian 32-bit numbers), doc_tokens
     (with the separator), and the sequence_id and offset where it lies.
 
-    tokenizer: path of the tokenizer's JSON file, read once by the driver.
+    tokenizer: path of the tokenizer's rank file, read once by the driver.
     A null or empty text is a separator alone. Repeated rows are packed each
     on its own. An empty table gives an empty result. Other columns are
     ignored.

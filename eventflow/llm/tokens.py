@@ -1,51 +1,35 @@
-"""Token ids of many texts with a byte-level tokenizer."""
+"""Token ids of texts with a byte-level tokenizer."""
 
 from __future__ import annotations
 
-import re
+import base64
 
 import numpy as np
-from tokenizers import Tokenizer
+import tiktoken
 
-#: Words whose ids are kept; when there are more, the memory is cleared.
-REMEMBERED = 400_000
-#: A space that follows white space belongs to it and starts no new part.
-UNCLEAR = re.compile(r"\s ")
-STARTS = re.compile(r"(?<=\S)(?= )")
+#: How texts are split before merging: the usual pattern of such vocabularies.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class TokenIds:
-    """Encodes texts part by part, remembering the ids of parts seen before.
+    """An encoder from a file of ranks, one base64 token and its id per line.
 
-    Byte-level tokenizers never merge over a space that follows another
-    character than white space, so a text's ids are those of its parts.
+    The file is read once, where the encoder is made, and travels with it, so
+    tasks need no access to the path. Names of special tokens that occur in a
+    text are ordinary text.
     """
 
     def __init__(self, path: str) -> None:
-        with open(path, encoding="utf-8") as file:
-            self.definition = file.read()
-        size = Tokenizer.from_str(self.definition).get_vocab_size()
-        self.dtype = "<u2" if size <= 2**16 else "<u4"
-        self.known: dict[str, bytes] = {}
-        self.tokenizer: Tokenizer | None = None
+        with open(path, "rb") as file:
+            self.ranks = file.read()
+        self.dtype = "<u2" if self.ranks.count(b"\n") < 2**16 else "<u4"
+        self.encoding: tiktoken.Encoding | None = None
 
     def __getstate__(self) -> dict:
-        return {"definition": self.definition, "dtype": self.dtype, "known": {}, "tokenizer": None}
-
-    def parts(self, text: str) -> list[str]:
-        if UNCLEAR.search(text):
-            return STARTS.split(text)
-        first, *others = text.split(" ")
-        return [first, *[" " + x for x in others]]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if self.tokenizer is None:
-            self.tokenizer = Tokenizer.from_str(self.definition)
-            self.tokenizer.encode_special_tokens = True
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known, parts = self.known, [self.parts(t) for t in texts]
-        new = list({p for text in parts for p in text if p not in known})
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[part] = np.array(found.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join([known[p] for p in text]), "<u4") for text in parts]
+        return self.__dict__ | {"encoding": None}
+
+    def encode(self, text: str) -> np.ndarray:
+        if self.encoding is None:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
+            self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return np.array(self.encoding.encode_ordinary(text), np.uint32)
