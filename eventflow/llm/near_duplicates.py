@@ -165,7 +165,8 @@ def near_classes(docs: DataFrame) -> DataFrame:
     pairs = written(candidates(folded.where("node IS NOT NULL")), "near-pairs")
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
     of = lambda end: F.max(F.when(F.col("doc_id") == F.col(end), F.col("text"))).alias(f"text_{end}")
-    both = text.join(ends, "doc_id").groupBy("a", "b").agg(of("a"), of("b"))
+    # Both sides grow with the table, so neither is broadcast at any size.
+    both = text.join(ends.hint("merge"), "doc_id").groupBy("a", "b").agg(of("a"), of("b"))
     links = written(both.mapInPandas(verified, "a long, b long"), "near-links")
     n_links = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     classes = (
