@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm.components import components
-from eventflow.llm.staging import one_row_per_id, text_or_empty, written
+from eventflow.llm.staging import ids_as_text, one_row_per_id, text_or_empty, written
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -160,7 +160,7 @@ def near_classes(docs: DataFrame) -> DataFrame:
     are returned, and one is kept. Other columns are ignored.
     """
     text = docs.select("doc_id", text_or_empty().alias("text"))
-    rows = written(text.mapInPandas(sketched, "doc_id long, digest string, sketch array<long>"), "near-sketches")
+    rows = written(ids_as_text(text).mapInPandas(sketched, "doc_id string, digest string, sketch array<long>").withColumn("doc_id", F.col("doc_id").cast("long")), "near-sketches")
     folded = written(rows.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")), "near-texts")
     pairs = written(candidates(folded.where("node IS NOT NULL")), "near-pairs")
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))

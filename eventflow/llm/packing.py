@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.staging import text_or_empty, written
+from eventflow.llm.staging import ids_as_text, text_or_empty, written
 from eventflow.llm.tokens import TokenIds
 
 WINDOW = 1024
@@ -34,7 +34,7 @@ QUERY_TERMS = 12
 K1, B = 1.2, 0.75
 HASH = np.uint32(2654435761)
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECES = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 class Shard:
@@ -145,7 +145,7 @@ def packed(dtype: str):
                 pieces.append((doc_ids[i], before + start, end - start, crc(rests[i][start:end]), tokens[i], sequence, offset))
                 offset += end - start
             sequence += 1
-        yield pd.DataFrame(pieces, columns=[c.split()[0] for c in PIECES.split(", ")]).astype({"doc_id": "Int64"})
+        yield pd.DataFrame(pieces, columns=[c.split()[0] for c in PIECES.split(", ")])
 
     return run
 
@@ -162,7 +162,7 @@ def pack(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     encoder = TokenIds(tokenizer)
     text = docs.select("doc_id", text_or_empty().alias("text"))
-    rows = written(text.mapInPandas(tokenised(encoder), "doc_id long, doc_tokens long, whole array<long>, rest binary, near long"), "token-ids")
+    rows = written(ids_as_text(text).mapInPandas(tokenised(encoder), "doc_id string, doc_tokens long, whole array<long>, rest binary, near long"), "token-ids")
     shards = max(1, -(-rows.count() // DOCUMENTS_PER_SHARD))
     dealt = rows.repartitionByRange(shards, "near", "doc_id", F.crc32("rest")).sortWithinPartitions("near", "doc_id", "rest")
-    return dealt.mapInPandas(packed(encoder.dtype), PIECES)
+    return dealt.mapInPandas(packed(encoder.dtype), PIECES).withColumn("doc_id", F.col("doc_id").cast("long"))

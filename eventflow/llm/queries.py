@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm import exact_dedup, mixing, near_duplicates, packing, quality_rules, sharding
+from eventflow.llm import exact_dedup, language_model, mixing, near_duplicates, packing, personal_data, quality_rules, sharding, toxicity, warc
 from eventflow.llm.staging import table
+from eventflow.session import new_work_dir
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +46,27 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_tokenizer() -> str:
     """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives, and the history read back from them."""
+    return warc.archived(table(spark, data_dir, "pages"), new_work_dir(spark, "archives"))
+
+
+def text_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, a language model's perplexity and verdict."""
+    return language_model.classified(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and places."""
+    return personal_data.listed(table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document. A third of the documents, by a
+    checksum of the doc_id, is held out: no label of these is learned."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    labels = table(spark, data_dir, "labels").where(~held_out)
+    scores = toxicity.scored(table(spark, data_dir, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

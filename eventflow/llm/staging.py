@@ -24,6 +24,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def ids_as_text(df: DataFrame) -> DataFrame:
+    """df with its doc_id as text: pandas would round large ids beside nulls."""
+    return df.withColumn("doc_id", F.col("doc_id").cast("string"))
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
