@@ -51,7 +51,7 @@ MINIMUMS = {"user_id": 1, "amount": 0}
 # T and Z in either case.
 RFC3339_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"([Zz]|[+-][0-9]{2}:[0-9]{2})\z"
+    r"([Zz]|[+-]([01][0-9]|2[0-3]):[0-5][0-9])\z"
 )
 
 
@@ -118,9 +118,8 @@ def is_integer_value(v: Column) -> Column:
     kind = variant_kind(v)
     as_double = F.try_variant_get(v, "$", "double")
     decimal_whole = kind.startswith("DECIMAL") & v.cast("string").rlike(r"^-?[0-9]+(\.0*)?$")
-    double_whole = kind.isin("DOUBLE", "FLOAT") & ~F.isnan(as_double) & (
-        F.abs(as_double) != F.lit(float("inf"))
-    ) & (F.floor(as_double) == as_double)
+    # The remainder, unlike floor(), also holds beyond 64 bits; it is NaN for infinity and NaN.
+    double_whole = kind.isin("DOUBLE", "FLOAT") & (as_double % F.lit(1.0) == 0)
     return is_integral(v) | decimal_whole | double_whole
 
 
@@ -205,7 +204,6 @@ def passes(obj: Column) -> Column:
 
 def rfc3339_ok(text: Column) -> Column:
     """True when text is an RFC 3339 date-time naming a real instant."""
-    normalized = F.upper(text)
-    return F.coalesce(
-        text.rlike(RFC3339_PATTERN) & normalized.try_cast("timestamp").isNotNull(), F.lit(False)
-    )
+    # Spark reads offsets up to 18 hours only, so date and time are read without it.
+    local = F.regexp_replace(F.upper(text), r"(Z|[+-][0-9:]{5})\z", "")
+    return F.coalesce(text.rlike(RFC3339_PATTERN) & local.try_cast("timestamp_ntz").isNotNull(), F.lit(False))

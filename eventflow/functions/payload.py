@@ -130,7 +130,8 @@ def string_or_number_text(v: Column, kind: Column | None = None) -> Column:
     """
     k = variant_kind(v) if kind is None else kind
     text = v.cast("string")
-    whole_decimal = k.startswith("DECIMAL") & k.endswith(",0)")
+    # Without a fraction, only a number beyond 64 bits is a decimal.
+    whole_decimal = k.startswith("DECIMAL") & k.endswith(",0)") & F.try_variant_get(v, "$", "bigint").isNotNull()
     number_text = F.when(whole_decimal, F.concat(text, F.lit(".0"))).otherwise(text)
     return F.when(is_string(v, k), F.variant_get(v, "$", "string")).when(is_number(v, k), number_text)
 

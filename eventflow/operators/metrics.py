@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions import formatting as fmt
-from eventflow.operators.sizing import broadcast_if_small, partitions_for
+from eventflow.operators.sizing import broadcast_if_small
 from eventflow.session import checkpoint_root
 
 HISTOGRAM_BINS = 30
@@ -53,27 +53,11 @@ def kpis(events: DataFrame, group: str, all_groups: DataFrame | None = None) ->
     )
 
 
-def approx_users(
-    events: DataFrame, group: str, exact_below: int = 1000, rsd: float = 0.01, few_groups: bool | None = None
-) -> DataFrame:
-    """Approximate distinct users per group with a HyperLogLog sketch.
-
-    Within ``rsd`` relative error; groups whose estimate is under
-    ``exact_below`` are recounted exactly (they are small by the sketch's
-    own bound), so counts under 100 are always exact. ``few_groups``
-    says the number of groups is proven small (see ``_small_side``).
-    """
-    approx = events.groupBy(group).agg(F.approx_count_distinct("user_id", rsd).alias("approx"))
-    # One row per group; a hot group must not become one task of a shuffle join.
-    small = _small_side(approx.where(F.col("approx") < exact_below).select(group), few_groups)
-    exact = (
-        events.join(small, group, "left_semi")
-        .groupBy(group)
-        .agg(F.count_distinct("user_id").alias("exact"))
-    )
-    return approx.join(exact, group, "left").select(
-        group, F.coalesce("exact", "approx").cast("bigint").alias("approx_users")
-    )
+def approx_users(events: DataFrame, group: str) -> DataFrame:
+    """Approximate distinct users per group with a theta sketch of 2 ** 14
+    entries: exact below that size, within about 1% above it."""
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", 14))
+    return events.groupBy(group).agg(sketch.cast("bigint").alias("approx_users"))
 
 
 def _small_side(per_group: DataFrame, few_groups: bool | None) -> DataFrame:
@@ -173,9 +157,8 @@ def rank_all(df: DataFrame, group: str, order: list[Column], partitions: int | N
     the count and the numbering see the same partitioning.
     """
     checkpoint_root(df.sparkSession)
-    n = partitions or partitions_for(df)
     order_all = [F.col(group).asc()] + order
-    ranged = df.repartitionByRange(n, *order_all).sortWithinPartitions(*order_all)
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order_all).sortWithinPartitions(*order_all)
     numbered = ranged.select(
         "*",
         F.spark_partition_id().alias("_pid"),
@@ -190,7 +173,7 @@ def rank_all(df: DataFrame, group: str, order: list[Column], partitions: int | N
         F.lit(0),
     )
     offsets = per_part.select(group, "_pid", "_first", before.alias("_before"))
-    ranked = numbered.join(offsets, [group, "_pid"])
+    ranked = numbered.join(broadcast_if_small(offsets), [group, "_pid"])
     rank = (F.col("_mid") - F.col("_first") + F.col("_before") + 1).cast("int")
     return ranked.select(*df.columns, rank.alias("rank"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # One row per data file or per table version is metadata; two million such
@@ -30,11 +30,8 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def partitions_for(df: DataFrame, bytes_per_partition: int = 256 * 1024 * 1024) -> int:
-    """Enough partitions that each holds about ``bytes_per_partition`` of
-    ``df``, and never fewer than the session's shuffle partitions."""
-    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = estimated_bytes(df)
-    if size is None:
-        return base
-    return max(base, -(-size // bytes_per_partition))
+def partitions_for(spark: SparkSession, size_bytes: int, bytes_per_partition: int = 64 * 1024 * 1024) -> int:
+    """Enough partitions that each holds about ``bytes_per_partition`` of data
+    files, and never fewer than the session's shuffle partitions."""
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(base, -(-size_bytes // bytes_per_partition))

@@ -141,14 +141,14 @@ def gate(drafts: DataFrame, max_user_id: int | None = None) -> DataFrame:
 
     With ``max_user_id``, a passing draft whose user_id is larger also
     fails (rule ``key_size``: its id does not fit the message key). The
-    whole outbox is checked in one aggregation before anything else
-    happens; the error is raised when the result is computed, so a caller
-    that writes only after computing it writes nothing on failure.
+    whole outbox is checked in one aggregation here, so a caller that writes
+    afterwards writes nothing on failure.
     """
     checked = with_contract(drafts.select("draft_id", "created_at", "body"))
     rule = C.first_violation(F.col("_obj"))
     if max_user_id is not None:
-        too_large = C.integer_value(C.member(F.col("_obj"), "user_id")) > F.lit(max_user_id)
+        # As a double, since ids may exceed every integer type.
+        too_large = C.number_value(C.member(F.col("_obj"), "user_id")) > F.lit(float(max_user_id))
         rule = F.coalesce(rule, F.when(too_large, F.lit("key_size")))
     all_rules = F.array_union(C.violations(F.col("_obj")), F.array_compact(F.array(F.when(rule == "key_size", rule))))
     per_row = checked.select("draft_id", "created_at", rule.alias("rule"), all_rules.alias("all_rules"))
@@ -157,21 +157,8 @@ def gate(drafts: DataFrame, max_user_id: int | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(F.col("rule").isNotNull(), failing)).alias("first_failure"),
     )
-    first = F.col("first_failure")
-    message = F.concat(
-        F.lit("Schema violation: draft "),
-        first["draft_id"].cast("string"),
-        F.lit(" breaks "),
-        first["rule"],
-        F.lit(" (all broken rules: "),
-        F.array_join(first["all_rules"], ", "),
-        F.lit(")"),
-    )
-    checked_count = F.when(first.isNull(), F.col("n")).otherwise(F.raise_error(message).cast("bigint"))
-    return summary.select(checked_count.alias("checked"))
-
-
-def gate_column(obj: Column, label: Column) -> Column:
-    """A column that raises 'Schema violation: ...' for a failing row."""
-    rule = C.first_violation(obj)
-    return F.when(rule.isNotNull(), F.raise_error(F.concat(F.lit("Schema violation: "), label, F.lit(" breaks "), rule)))
+    found = summary.first()
+    if failure := found["first_failure"]:
+        rules = ", ".join(failure["all_rules"])
+        raise ValueError(f"Schema violation: draft {failure['draft_id']} breaks {failure['rule']} (all broken rules: {rules})")
+    return drafts.sparkSession.range(1).select(F.lit(found["n"]).cast("bigint").alias("checked"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators import metrics as M
 from eventflow.operators.dashboard import refresh
+from eventflow.operators.sizing import partitions_for
 from eventflow.session import use_utc
 from eventflow.sources.store import DATA_COLUMNS, DISPLAY_COLUMNS, EventTables
 
@@ -142,8 +143,10 @@ def latest_events(spark: SparkSession, data_dir: str, n: int = M.LATEST_N) -> Da
 
 def events_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot event ranked newest first per table, display columns."""
-    snap = _tables(spark, data_dir).snapshot().select(GROUP, *DISPLAY_COLUMNS)
-    ranked = M.rank_all(snap, GROUP, M.newest_first_order())
+    tables = _tables(spark, data_dir)
+    live = tables.files.where("added_version IS NOT NULL AND removed_version IS NULL").agg(F.sum("size_bytes")).first()[0]
+    snap = tables.snapshot().select(GROUP, *DISPLAY_COLUMNS)
+    ranked = M.rank_all(snap, GROUP, M.newest_first_order(), partitions_for(spark, live or 0))
     return ranked.select(GROUP, "rank", *DISPLAY_COLUMNS)
 
 
@@ -157,7 +160,7 @@ def approx_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct users per non-empty table (within 1%; exact
     for small tables)."""
     t = _tables(spark, data_dir)
-    return M.approx_users(t.snapshot(), GROUP, few_groups=t.log_is_small)
+    return M.approx_users(t.snapshot(), GROUP)
 
 
 def as_of_kpis(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -12,6 +13,8 @@ def use_utc(spark: SparkSession) -> None:
     """All event times are UTC; render and parse them in UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A repeated key in a nested JSON object keeps its last value, as at the top level.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,7 +28,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
+    if not root and re.match(r"local(\[|$)", sc.master):
         # A single-machine session: its own local folder is shared by
         # every task, so a fresh one is safe here (never on a cluster).
         root = tempfile.mkdtemp(prefix="eventflow-run-")
@@ -39,6 +42,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def finished_folders(spark: SparkSession, parent: str, key: str) -> list[int]:
+    """Numbers of the ``<key>=<number>`` folders that are written in full.
+
+    A query writes them in order, so only the newest can be unfinished: it
+    counts once it holds a ``_SUCCESS`` marker."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(parent)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    numbers = sorted(int(name.split("=", 1)[1]) for name in names if name.startswith(f"{key}="))
+    if numbers and not fs.exists(jvm.org.apache.hadoop.fs.Path(folder, f"{key}={numbers[-1]}/_SUCCESS")):
+        numbers.pop()
+    return numbers
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/eventflow-{name}-{uuid.uuid4().hex[:12]}"

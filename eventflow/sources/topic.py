@@ -93,10 +93,12 @@ def stream_topic_kafka(
     starting_offsets: str = "latest",
     fail_on_data_loss: bool = False,
     min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of a Kafka topic. A new query starts at the latest
     offsets; lost offsets do not fail it. ``min_partitions`` lets Spark
-    split large topic partitions over more tasks."""
+    split large topic partitions over more tasks, and
+    ``max_offsets_per_trigger`` splits a backlog into several batches."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -106,4 +108,6 @@ def stream_topic_kafka(
     )
     if min_partitions:
         reader = reader.option("minPartitions", min_partitions)
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load()

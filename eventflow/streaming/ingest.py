@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.ingest import CLEAN_COLUMNS, parse_records
+from eventflow.session import finished_folders
 
 DEFAULT_TRIGGER = "10 seconds"
 
@@ -120,7 +121,8 @@ def start_ingest(
     stops (a bounded backfill). ``sink_format`` is "parquet" (version
     folders) or "delta" (when the Delta connector is present).
     """
-    fresh_checkpoint = not _has_entries(spark, os.path.join(checkpoint_dir, "commits"))
+    # Offsets are logged before a batch runs, so they also mark a query that stopped in its first batch.
+    fresh_checkpoint = not _has_entries(spark, os.path.join(checkpoint_dir, "offsets"))
     if sink_format == "parquet" and fresh_checkpoint and _table_has_versions(spark, table_dir):
         raise RuntimeError(
             f"refusing to start a new checkpoint at {checkpoint_dir}: table {table_dir} already holds "
@@ -137,18 +139,8 @@ def start_ingest(
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version folders whose write finished (they hold a _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    """Versions whose write finished, in order."""
+    return finished_folders(spark, table_dir, "version")
 
 
 def read_ingested(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame:

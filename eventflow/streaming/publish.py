@@ -21,7 +21,7 @@ from eventflow.sources.topic import DEFAULT_TOPIC
 
 def _publish_batch(topic: str, topic_dir: str | None, bootstrap_servers: str | None) -> Callable[[DataFrame, int], None]:
     def run(batch: DataFrame, batch_id: int) -> None:
-        gate(batch, max_user_id=2**32 - 1).collect()
+        gate(batch, max_user_id=2**32 - 1)
         out = envelopes(batch, topic).select("topic", "key", "value")
         if bootstrap_servers:
             out.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()

@@ -16,12 +16,12 @@ from eventflow.plans import ingest_jobs
 from eventflow.sources.topic import ENVELOPE_SCHEMA
 
 BASE = {
-    "event_id": "evt-123456",
-    "user_id": 42,
-    "event_type": "purchase",
-    "product_id": "prod-99",
-    "amount": 19.99,
-    "timestamp": "2024-01-15T10:30:00+00:00",
+    "event_id": "evt-7",
+    "user_id": 918,
+    "event_type": "view",
+    "product_id": "prod-1204",
+    "amount": 3.5,
+    "timestamp": "2026-03-05T08:15:42+00:00",
 }
 
 
@@ -38,26 +38,29 @@ def body(**changes) -> bytes:
 # (value, expected reason or None when kept). Made-up payloads for the test.
 MATRIX = [
     (body(), None),
-    (body(event_type="unknown"), "event_type"),
-    (body(amount=-5.0), "amount"),
+    *((body(event_type=kind), None) for kind in ("click", "view", "add_to_cart", "purchase")),
+    (body(event_type="signup"), "event_type"),
+    (body(event_type=...), "event_type"),
+    (body(amount=-0.01), "amount"),
     (body(event_id=...), "event_id"),
-    (json.dumps({**BASE, "extra_field": "oops"}).encode(), None),
-    (body(event_id="bad-id"), None),
+    (body(user_id=...), "user_id"),
+    (body(coupon="SPRING", campaign=4), None),
+    (body(event_id="7"), None),
     (body(amount=0), None),
     (body(event_type="PURCHASE"), "event_type"),
     (body(event_id=5), None),
     (body(event_id="evt-1\n"), None),
     (body(user_id=0), None),
     (body(user_id="42"), "user_id"),
-    (body().replace(b'"user_id": 42', b'"user_id": 42.0'), "user_id"),
+    (body().replace(b'"user_id": 918', b'"user_id": 918.0'), "user_id"),
     (body(user_id=3000000000), "user_id"),
     (body(user_id=None), "user_id"),
     (body(user_id=True), "user_id"),
     (body(product_id=...), None),
     (body(product_id="x"), None),
     (body(amount=...), "amount"),
-    (body(amount="19.99"), "amount"),
-    (body().replace(b"19.99", b"NaN"), None),
+    (body(amount="3.5"), "amount"),
+    (body().replace(b"3.5", b"NaN"), None),
     (body(timestamp=...), None),
     (body(timestamp="soon"), None),
     (body(timestamp="2024-01-15T10:30:00.123456+05:30"), None),
@@ -66,8 +69,8 @@ MATRIX = [
     (body().replace(b'"', b"'"), None),
     (None, "null_value"),
     (b"", "not_object"),
-    (body().replace(b"19.99", b"-Infinity"), "amount"),
-    (body().replace(b"19.99", b"Infinity"), None),
+    (body().replace(b"3.5", b"-Infinity"), "amount"),
+    (body().replace(b"3.5", b"Infinity"), None),
     (body(amount=True), "amount"),
     (body(event_id=True), "event_id"),
     (body(event_id=None), "event_id"),
@@ -105,15 +108,16 @@ def test_clean_plus_rejected_is_everything(spark, matrix_records):
 
 def test_parsed_fields(matrix_records):
     rows = {r["offset"]: r for r in ingest.parse_records(matrix_records).collect()}
-    assert rows[8]["event_id"] == "5"
-    assert rows[12]["user_id"] is None
-    assert rows[16]["product_id"] is None
-    assert math.isnan(rows[20]["amount"])
-    assert rows[22]["event_ts"] is None and rows[22]["timestamp"] == "soon"
-    assert rows[23]["event_ts"] == dt.datetime(2024, 1, 15, 5, 0, 0, 123456)
-    assert rows[26]["event_id"] == "evt-123456"  # single quotes are accepted
-    assert rows[35]["event_id"] == "e��"
-    assert rows[13]["user_id"] is None and rows[13]["event_id"] == "evt-123456"
+    zero = [value for value, _ in MATRIX].index(body(amount=0))
+    assert rows[zero + 2]["event_id"] == "5"
+    assert rows[zero + 6]["user_id"] is None
+    assert rows[zero + 10]["product_id"] is None
+    assert math.isnan(rows[zero + 14]["amount"])
+    assert rows[zero + 16]["event_ts"] is None and rows[zero + 16]["timestamp"] == "soon"
+    assert rows[zero + 17]["event_ts"] == dt.datetime(2024, 1, 15, 5, 0, 0, 123456)
+    assert rows[zero + 20]["event_id"] == "evt-7"  # single quotes are accepted
+    assert rows[zero + 29]["event_id"] == "e��"
+    assert rows[zero + 7]["user_id"] is None and rows[zero + 7]["event_id"] == "evt-7"
 
 
 def _records(spark, folder):
