@@ -28,6 +28,9 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    from eventflow.session import use_utc
+
+    use_utc(session)  # as every job does
     yield session
 
 
