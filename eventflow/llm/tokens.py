@@ -10,19 +10,21 @@ import tiktoken
 #: How texts are split before merging: the usual pattern of such vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+END_OF_TEXT = "<|endoftext|>"
+
 
 class TokenIds:
     """An encoder from a file of ranks, one base64 token and its id per line.
 
     The file is read once, where the encoder is made, and travels with it, so
-    tasks need no access to the path. Names of special tokens that occur in a
-    text are ordinary text.
+    tasks need no access to the path. The end-of-text token follows the ranks;
+    where its name occurs in a text, it is that token.
     """
 
     def __init__(self, path: str) -> None:
         with open(path, "rb") as file:
             self.ranks = file.read()
-        self.dtype = "<u2" if self.ranks.count(b"\n") < 2**16 else "<u4"
+        self.dtype = "<u2" if self.ranks.count(b"\n") < 2**16 - 1 else "<u4"
         self.encoding: tiktoken.Encoding | None = None
 
     def __getstate__(self) -> dict:
@@ -31,5 +33,5 @@ class TokenIds:
     def encode(self, text: str) -> np.ndarray:
         if self.encoding is None:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
-            self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return np.array(self.encoding.encode_ordinary(text), np.uint32)
+            self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+        return np.array(self.encoding.encode(text, allowed_special="all"), np.uint32)

@@ -41,7 +41,7 @@ def documents() -> list[tuple]:
     texts = [prose(i, 40 + 12 * i) for i in range(25)]
     texts += [texts[3], texts[3] + " \n", texts[4].replace(" ", "\n"), edited(texts[20], 1, 2), edited(texts[21], 2, 1), edited(texts[22], 3, 90)]
     texts += [None, "", " \t\n", "one", "x" * 50_000, "\n".join(["the same line"] * 40), prose(99, 20_000), "ab$$$ cd### " * 80]
-    texts += ["mail a.b@ex.org and 10.0.0.1, 300.1.1.1", "call +1 (555) 010-9999 or 4111 1111 1111 1111 🙂 x@y.z", "é" * 10 + " +49 30 1234567"]
+    texts += ["mail a.b@ex.org and 10.0.0.1, 300.1.1.1", "call +1 (555) 010-9999 or 4111 1111 1111 1111 🙂 x@y.z", "é" * 10 + " +49 30 1234567", "one text<|endoftext|> another <|endoftext|"]
     rows = [(i, t, ("en", "de", None)[i % 3], (None, "b", "a")[i % 3], 1, 2, "i", "d", 3, "w") for i, t in enumerate(texts)]
     return [*rows, rows[5], rows[5], (None, texts[7], None, None, 1, 2, "i", "d", 3, "w")]
 
@@ -168,7 +168,6 @@ def test_packing_round_trip(docs, tokenizer):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(tokenizer.replace(".tiktoken", ".json"))
-    whole.encode_special_tokens = True
     pieces = packing.pack(docs, tokenizer).collect()
     texts = {r[0]: r[1] or "" for r in documents()} | {None: documents()[-1][1]}
     copies = Counter(r[0] for r in documents())
@@ -263,9 +262,11 @@ def test_perplexity_tells_prose_from_noise(spark):
 
 
 def test_probabilities_sum_to_one(spark):
-    log_p = language_model.trained(spark.createDataFrame([(prose(i, 200),) for i in range(20)], "text string"))
-    sums = (2.0 ** log_p.astype(np.float64)).reshape(-1, 256).sum(axis=1)
-    assert abs(sums - 1).max() < 0.02
+    model = language_model.trained(spark.createDataFrame([(prose(i, 200),) for i in range(20)], "text string"))
+    contexts = [int.from_bytes(c) for c in (b"\0\0\0", b"kal", b"zzz", b"a z")]
+    asked = spark.createDataFrame([(c << 8 | last,) for c in contexts for last in range(256)], "gram long")
+    sums = language_model.probabilities(asked, model).groupBy(F.shiftright("gram", 8)).agg(F.sum("p").alias("p")).collect()
+    assert len(sums) == len(contexts) and all(r.p == pytest.approx(1) for r in sums)
 
 
 def test_empty_tables(spark, tokenizer, scratch):
