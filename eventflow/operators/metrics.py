@@ -140,8 +140,11 @@ def top_n(df: DataFrame, group: str, order: list[Column], n: int) -> DataFrame:
     Planned with a map-side group limit: each task keeps only its n best
     rows per group before the shuffle. Spark inserts that limit for n up
     to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by
-    default); for a larger n use ``rank_all`` and filter the ranks.
+    default); for a larger n all rows are ranked by ``rank_all``, which
+    gives the same ranks without bringing a group into one task.
     """
+    if n > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return rank_all(df, group, order).where(F.col("rank") <= n)
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return df.select("*", rank.alias("rank")).where(F.col("rank") <= n)
 

@@ -21,15 +21,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` (from file sizes and the
-    columns read), or None when it cannot tell."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
 def partitions_for(spark: SparkSession, size_bytes: int, bytes_per_partition: int = 64 * 1024 * 1024) -> int:
     """Enough partitions that each holds about ``bytes_per_partition`` of data
     files, and never fewer than the session's shuffle partitions."""

@@ -7,4 +7,4 @@ WITH snap AS (
 SELECT table_path, event_type, count(*) AS events,
        count(*) / sum(count(*)) OVER (PARTITION BY table_path) AS share
 FROM snap GROUP BY table_path, event_type
-ORDER BY table_path, events DESC, event_type
+ORDER BY events DESC, event_type, table_path

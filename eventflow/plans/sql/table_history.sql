@@ -6,4 +6,4 @@ SELECT c.table_path, c.version, c.commit_ts, c.operation, c.operation_parameters
        (SELECT count(*) FROM files a WHERE a.table_path = c.table_path AND a.removed_version = c.version) AS files_removed,
        (SELECT coalesce(sum(n), 0) FROM files a WHERE a.table_path = c.table_path AND a.added_version = c.version)::BIGINT AS rows_added
 FROM ranked c WHERE rk <= 10
-ORDER BY c.table_path, c.version DESC
+ORDER BY c.version DESC, c.table_path

@@ -119,7 +119,7 @@ def last_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per type and share of the table, largest first."""
     out = M.by_type(_tables(spark, data_dir).snapshot(), GROUP)
-    return out.orderBy(GROUP, F.col("events").desc(), "event_type")
+    return out.orderBy(F.col("events").desc(), "event_type", GROUP)
 
 
 def events_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.sizing import MAX_BROADCAST_ROWS
 from eventflow.sources.tables import read_table
-from eventflow.streaming.ingest import read_ingested
+from eventflow.streaming.ingest import committed_versions, read_ingested
 
 # Data columns of the events table, in stored order.
 DATA_COLUMNS = (
@@ -83,9 +83,9 @@ class EventTables:
         folders) as rows, files and commits, so that history, as-of reads,
         metrics and compaction work on it too.
 
-        Files and commits come from the data files' own metadata columns
-        (no data columns are decoded); each version folder is one
-        streaming commit, dated by its newest file.
+        Files and commits come from a listing of the data files, whose content
+        is not read for it, so versions without rows are there too. Each
+        version folder is one streaming commit, dated by its newest file.
         """
         name = table_path or table_dir
         data = read_ingested(spark, table_dir)
@@ -93,14 +93,15 @@ class EventTables:
         rows = data.select(
             *[c for c in data.columns if c != "version"], meta["file_path"].alias("file_path")
         )
+        folders = [f"{table_dir}/version={v}" for v in committed_versions(spark, table_dir)]
+        listing = spark.read.format("binaryFile").option("basePath", table_dir).option("pathGlobFilter", "*.parquet").load(folders)
         files = (
-            data.select(
+            listing.select(
                 meta["file_path"].alias("path"),
                 F.col("version").cast("bigint").alias("added_version"),
                 meta["file_size"].alias("size_bytes"),
                 meta["file_modification_time"].alias("modification_time"),
             )
-            .distinct()
             .select(
                 "path",
                 F.lit(name).alias("table_path"),

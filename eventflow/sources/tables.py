@@ -4,27 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventflow.operators.sizing import estimated_bytes
-
-
-# Inputs up to this size are cheap to redistribute on any cluster.
-SPREAD_MAX_BYTES = 2 * 1024 * 1024 * 1024
-
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a small scan at least one partition per core.
+    """Give a scan at least one partition per core.
 
     A Parquet file with one row group is read by one task however large
     it is; JSON-heavy jobs over such a file would then run on one core.
-    Only scans that are both small (under ``SPREAD_MAX_BYTES``) and split
-    into fewer partitions than the cluster has cores are redistributed
-    (round robin); large inputs pay nothing.
+    Scans split into fewer partitions than the cluster has cores are
+    redistributed (round robin); others pay nothing.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(df)
-    if size is not None and size <= SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:

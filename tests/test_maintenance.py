@@ -37,6 +37,28 @@ def test_compaction_keeps_rows_and_history(spark, scratch, tables, target):
     assert ops == {"OPTIMIZE"}
 
 
+def test_compaction_leaves_files_of_target_size(spark, scratch, tables):
+    live = sorted(tables.live_files().collect(), key=lambda r: r["size_bytes"])
+    result = MT.compact(spark, tables, f"{scratch}/none", live[0]["size_bytes"])
+    assert {r["path"] for r in result.tables.live_files().collect()} == {r["path"] for r in live}
+    target = live[len(live) // 2]["size_bytes"]
+    result = MT.compact(spark, tables, f"{scratch}/some", target)
+    assert {r["path"] for r in live if r["size_bytes"] >= target} <= {r["path"] for r in result.tables.live_files().collect()}
+    assert multiset(result.tables.snapshot()) == multiset(tables.snapshot())
+
+
+def test_sort_order_over_several_tables(spark):
+    files = [(f"{t}{v}", t, v, None, 10, None) for t in "ab" for v in (1, 2)]
+    commits = [(t, v, None, "WRITE", None) for t in "ab" for v in (1, 2)]
+    rows = spark.createDataFrame([(p[0], "e") for p in files], "file_path string, event_id string")
+    both = EventTables(
+        rows=rows,
+        files=spark.createDataFrame(files, "path string, table_path string, added_version long, removed_version long, size_bytes long, modification_time timestamp"),
+        commits=spark.createDataFrame(commits, "table_path string, version long, commit_ts timestamp, operation string, operation_parameters string"),
+    )
+    assert [(r["version"], r["table_path"]) for r in MT.history(both).collect()] == [(2, "a"), (2, "b"), (1, "a"), (1, "b")]
+
+
 def test_vacuum_rules(spark, tables):
     with pytest.raises(ValueError, match="retention"):
         MT.vacuum_candidates(tables, retention_hours=1)
