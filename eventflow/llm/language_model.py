@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm.staging import text_or_empty, written
+from eventflow.operators.sizing import broadcast_if_small
 
 #: Bytes in an n-gram, at most 7.
 ORDER = 4
@@ -170,7 +171,7 @@ def classified(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     trusted = labels.where("quality = 1").select("doc_id").distinct()
     text = docs.select(F.col("doc_id"), F.coalesce("lang", F.lit("")).alias("language"), text_or_empty().alias("text"))
-    scores = written(perplexities(text, trained(text.join(trusted, "doc_id", "left_semi"))), "perplexities")
+    scores = written(perplexities(text, trained(text.join(broadcast_if_small(trusted), "doc_id", "left_semi"))), "perplexities")
     known = scores.join(trusted, "doc_id", "left_semi")
     limit = (F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN).alias("limit")
     overall = known.agg(limit).first()[0]
