@@ -111,3 +111,9 @@ def test_dashboard_refresh_loop(spark, sf001):
     assert panels == {"kpi", "type_share", "timeline", "histogram", "latest"}
     counts = {r["panel"]: r["count"] for r in seen[0]}
     assert counts["kpi"] == 4 and counts["latest"] == 50
+
+
+def test_top_n_of_any_size(spark):
+    data = spark.range(5000).select(F.lit("t").alias("g"), F.col("id"))
+    top = M.top_n(data, "g", [F.col("id").desc()], 1500).collect()
+    assert {r["id"]: r["rank"] for r in top} == {4999 - k: k + 1 for k in range(1500)}
