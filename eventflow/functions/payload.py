@@ -1,10 +1,9 @@
 """Reading topic payloads the way the ingest does.
 
 The ingest is lenient about JSON syntax (single quotes, NaN and Infinity
-are accepted) but strict about the fields it keeps. Every expression here
-is a built-in Spark expression, so parsing stays inside the JVM; each
-payload is parsed once (plus a second, rarely needed syntax check, see
-``single_value_check``).
+are accepted, text after the object is ignored) but strict about the fields
+it keeps. Every expression here is a built-in Spark expression, so parsing
+stays inside the JVM; each payload is parsed once.
 """
 
 from __future__ import annotations
@@ -21,17 +20,19 @@ EVENT_TYPES = ("click", "view", "purchase", "add_to_cart")
 # Rejection reasons, in the order they are checked.
 REJECT_REASONS = ("null_value", "not_object", "event_id", "user_id", "event_type", "amount")
 
-# Event time text: date, T, time, optional fraction of up to six digits,
+# Event time text: date, T or a space, time, optional fraction of up to six digits,
 # optional Z or +HH:MM / -HH:MM. No offset means UTC.
 EVENT_TIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
     r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 LENIENT_OPTIONS: dict[str, str] = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "true"}
 STRICT_OPTIONS: dict[str, str] = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-FIELDS_STRUCT = "struct<" + ", ".join(f"{k}: variant" for k in EVENT_KEYS) + ">"
+# Where the parser puts a text that isn't a JSON object.
+MALFORMED = "_malformed"
+FIELDS_STRUCT = "struct<" + ", ".join(f"{k}: variant" for k in EVENT_KEYS) + f", {MALFORMED}: string>"
 
 INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
@@ -91,11 +92,17 @@ def lenient_parse(text: Column) -> Column:
     """Lenient parse of one JSON object into six variant fields.
 
     Single quotes, NaN and Infinity are accepted; keys are case-sensitive,
-    a repeated key keeps its last value and other keys are ignored.
-    ``one_object`` of the result is NULL unless the text is exactly one
-    JSON object. Missing keys give SQL NULL, a JSON null a variant null.
+    a repeated key keeps its last value; other keys and any text after the
+    object are ignored. ``lenient_object`` of the result is NULL unless the
+    text starts with a JSON object. Missing keys give SQL NULL, a JSON null
+    a variant null.
     """
-    return parse_columns(text, LENIENT_OPTIONS, FIELDS_STRUCT)
+    return F.from_json(text, FIELDS_STRUCT, LENIENT_OPTIONS | {"columnNameOfCorruptRecord": MALFORMED})
+
+
+def lenient_object(parse: Column) -> Column:
+    """The object that ``lenient_parse`` read, NULL when there was none."""
+    return F.when(parse[MALFORMED].isNull(), parse)
 
 
 def variant_kind(v: Column) -> Column:
@@ -168,7 +175,7 @@ def field_kinds(fields: Column) -> list[Column]:
 
 
 def event_fields(fields: Column, kinds: dict[str, Column] | None = None) -> dict[str, Column]:
-    """Typed event columns from the object given by ``one_object(lenient_parse(...))``.
+    """Typed event columns from the object given by ``lenient_object(lenient_parse(...))``.
 
     ``kinds`` maps each key to its precomputed kind column (see
     ``field_kinds``); without it kinds are computed inline.

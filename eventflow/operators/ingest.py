@@ -16,8 +16,8 @@ from eventflow.functions.payload import (
     EVENT_KEYS,
     event_fields,
     field_kinds,
+    lenient_object,
     lenient_parse,
-    one_object,
     payload_text,
     reject_reason,
     with_parse,
@@ -68,7 +68,7 @@ def parse_records(
     """
     decoded = decode_envelope(records, keep)
     once = with_parse(decoded, "_parse", lenient_parse(F.col("json_str")))
-    once = once.select("*", one_object(F.col("_parse")).alias("_fields"), F.col("json_str").isNull().alias("_null_value"))
+    once = once.select("*", lenient_object(F.col("_parse")).alias("_fields"), F.col("json_str").isNull().alias("_null_value"))
     once = once.select("*", *field_kinds(F.col("_fields")))
     kinds = {k: F.col(f"_kind_{k}") for k in EVENT_KEYS}
     event = event_fields(F.col("_fields"), kinds)

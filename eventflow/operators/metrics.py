@@ -240,3 +240,42 @@ def gap_sessions(events: DataFrame, group: str, gap_seconds: int = 1800) -> Data
         "purchases",
         "revenue",
     )
+
+
+def by_product(events: DataFrame, group: str) -> DataFrame:
+    """Activity, users, buyers and revenue of each product.
+
+    Events are first reduced to one row per product and user, so the distinct
+    counts need no row expansion and a hot product is counted in parts.
+    """
+    of_type = lambda kind: F.count(F.when(F.col("event_type") == kind, 1))
+    per_user = events.groupBy(group, "product_id", "user_id").agg(
+        of_type("click").alias("clicks"),
+        of_type("view").alias("views"),
+        of_type("add_to_cart").alias("cart_adds"),
+        of_type("purchase").alias("purchases"),
+        revenue_expr(F.col("event_type"), F.col("amount")).alias("revenue"),
+    )
+    return per_user.groupBy(group, "product_id").agg(
+        *(F.sum(c).alias(c) for c in ("clicks", "views", "cart_adds", "purchases")),
+        F.count("user_id").alias("users"),
+        F.count(F.when(F.col("purchases") > 0, F.col("user_id"))).alias("buyers"),
+        F.sum("revenue").alias("revenue"),
+    )
+
+
+def weekly_retention(events: DataFrame, group: str) -> DataFrame:
+    """Users by the week of their first event, and how many are active in each
+    later week. Weeks start on Monday, 00:00 UTC, and go by event time; events
+    without a time or user are left out. A user's weeks are one small list."""
+    week = F.to_date(F.date_trunc("week", "event_ts"))
+    known = events.where(F.col("event_ts").isNotNull() & F.col("user_id").isNotNull())
+    users = known.groupBy(group, "user_id").agg(F.collect_set(week).alias("weeks"))
+    active = users.select(group, F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    later = (F.date_diff("week", "cohort_week") / 7).cast("int")
+    counts = active.groupBy(group, "cohort_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("active_users"))
+    # All of a cohort are active in its first week. One row per pair of weeks.
+    cohort = F.max("active_users").over(Window.partitionBy(group, "cohort_week"))
+    return counts.withColumn("cohort_users", cohort).select(
+        group, "cohort_week", "weeks_later", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
+    )

@@ -13,7 +13,7 @@ from eventflow.operators import metrics as M
 from eventflow.operators.dashboard import refresh
 from eventflow.operators.sizing import partitions_for
 from eventflow.session import use_utc
-from eventflow.sources.store import DATA_COLUMNS, DISPLAY_COLUMNS, EventTables
+from eventflow.sources.store import DATA_COLUMNS, DISPLAY_COLUMNS, REWRITES, EventTables
 
 GROUP = "table_path"
 
@@ -51,7 +51,7 @@ def incremental_rows_since_version(
     """Rows appended after ``from_version`` up to ``to_version`` (default:
     each table's latest), skipping files that a compaction only rewrote."""
     t = _tables(spark, data_dir)
-    appends = t.commits.where(F.col("operation") != "OPTIMIZE").select(
+    appends = t.commits.where(~F.col("operation").isin(*REWRITES)).select(
         "table_path", F.col("version").alias("added_version")
     )
     files = t.files.where(F.col("added_version") > F.lit(from_version)).join(appends, ["table_path", "added_version"], "left_semi")
@@ -186,7 +186,7 @@ def ingest_delay(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> D
     error 1/accuracy), so no group is collected whole.
     """
     t = _tables(spark, data_dir)
-    appends = t.commits.where(F.col("operation") != "OPTIMIZE").select(
+    appends = t.commits.where(~F.col("operation").isin(*REWRITES)).select(
         "table_path", F.col("version").alias("added_version")
     )
     files = t.files.join(appends, ["table_path", "added_version"], "left_semi")
@@ -264,3 +264,16 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -
     (by default) in event time: session number, start, end, duration,
     events, purchases and purchase revenue."""
     return M.gap_sessions(_tables(spark, data_dir).snapshot(), GROUP, gap_seconds)
+
+
+def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and product: clicks, views, cart additions, purchases,
+    distinct users and buyers, and purchase revenue. Events without a product
+    are one row, so revenue adds up to the table's."""
+    return M.by_product(_tables(spark, data_dir).snapshot(), GROUP)
+
+
+def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and week in which users were first seen: how many of them
+    have events in that and each later week, and their share."""
+    return M.weekly_retention(_tables(spark, data_dir).snapshot(), GROUP)

@@ -44,6 +44,9 @@ DATA_COLUMNS = (
     "session_id",
 )
 
+# Operations that write or drop rows a table already had, but append none.
+REWRITES = ("OPTIMIZE", "DEDUPLICATE", "DELETE", "RESTORE")
+
 # The columns shown in the live events list.
 DISPLAY_COLUMNS = ("event_id", "user_id", "event_type", "product_id", "amount", "event_ts", "ingested_at")
 
@@ -181,7 +184,7 @@ class EventTables:
     def raw_scan(self) -> DataFrame:
         """Rows of every data file found under a table, live or not, as a
         directory listing reads them."""
-        return self.rows_in(self.files)
+        return self.rows_in(self.files.select("path", "table_path").distinct())
 
 
 def read_data_files(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:

@@ -12,7 +12,7 @@ import re
 KEYS = ("event_id", "user_id", "event_type", "product_id", "amount", "timestamp")
 TYPES = ("click", "view", "purchase", "add_to_cart")
 ID_RE = {"event_id": re.compile(r"^evt-[0-9]+$"), "product_id": re.compile(r"^prod-[0-9]+$")}
-TS_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\Z")
+TS_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\Z")
 
 
 def _no_constants(name):

@@ -78,8 +78,9 @@ MATRIX = [
     (b'{"event_id": "e\xff\xfe", "user_id": 1, "event_type": "view", "amount": 1}', None),
     (b"42", "not_object"),
     (b"null", "not_object"),
-    (body() + b" junk", "not_object"),
-    (body() + b"] junk", "not_object"),
+    (body() + b" junk", None),
+    (body() + b"] junk", None),
+    (b"junk " + body(), "not_object"),
     (body().replace(b'"event_type"', b'"Event_Type"'), "event_type"),
 ]
 
@@ -163,8 +164,7 @@ def test_topic_to_kpis_matches_python_model(spark, sf001):
 
 def test_parse_happens_once(spark, sf001):
     plan = ingest.clean_events(_records(spark, sf001))._jdf.queryExecution().executedPlan().toString()
-    # One main parse, plus the conditional check for payloads holding ']'.
-    assert plan.count("from_json") == 2
+    assert plan.count("from_json") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
