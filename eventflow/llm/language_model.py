@@ -175,9 +175,10 @@ def classified(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = scores.join(trusted, "doc_id", "left_semi")
     limit = (F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN).alias("limit")
     overall = known.agg(limit).first()[0]
-    limits = known.groupBy("language").agg(limit)
+    limits = written(known.groupBy("language").agg(limit), "limits")
+    # Few languages, one of which may have most documents: no shuffle by language.
     return (
-        scores.join(limits, "language", "left")
+        scores.join(broadcast_if_small(limits), "language", "left")
         .withColumn("limit", F.coalesce("limit", F.lit(overall).cast("double"), F.lit(float("inf"))))
         .select("doc_id", F.nullif("language", F.lit("")).alias("lang"), "perplexity", "limit", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)).alias("kept"))
     )
