@@ -8,10 +8,11 @@ candidates. That favours texts a few edits apart over texts that merely use
 the same phrases.
 
 Documents with the same words are folded first, so no bucket holds copies.
-Within a bucket every text meets the bucket's centre, the text that shares
-most with others, and its next neighbours, so candidates grow with the number
-of texts and not with its square. Candidates are verified by an alignment of
-all their windows; classes are the connected components of verified links.
+Within a bucket every two texts are compared, unless others already link them.
+An inverted index of windows finds those that share enough, and an alignment
+of all windows verifies them. Large buckets are cut into parts, and each pair
+of parts is a cell of its own, so no task holds a whole one. Classes are the
+connected components of verified links.
 """
 
 from __future__ import annotations
@@ -25,16 +26,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm.components import components
-from eventflow.llm.staging import ids_as_text, one_row_per_id, text_or_empty, written
+from eventflow.llm.staging import ids_as_text, one_row_each, row_hash, text_or_empty, written
 
 WORDS = 5
 SIMILARITY = 0.8
 #: Hash functions; each picks two windows, so texts 0.8 alike agree on one in 1 - 0.36 ** 10 of cases.
 SKETCHES = 10
-#: Neighbours that a text meets in each bucket besides the centre.
-NEIGHBOURS = 3
-#: Texts of a bucket that are sorted together to find neighbours.
-BLOCK = 1000
+#: A bucket of n texts has sqrt(n) / PART parts, so both the parts and the copies of a text grow slowly.
+PART = 10
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.array([xxhash.xxh3_64_intdigest(str(i)) for i in range(SKETCHES)], np.uint64)[:, None]
@@ -117,74 +116,131 @@ def rising(values: np.ndarray) -> int:
 def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         digests = [xxhash.xxh3_128_hexdigest(b" ".join(t.encode("utf-8", "replace").split())) for t in batch["text"]]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": digests, "sketch": [sketch(windows(t)) for t in batch["text"]]})
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "row": batch["row"], "digest": digests, "sketch": [sketch(windows(t)) for t in batch["text"]]})
 
 
-def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def windowed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts as the lower halves of their windows' numbers."""
     for batch in batches:
-        found: dict[str, np.ndarray] = {}
-        alike = []
-        for a, b in zip(batch["text_a"], batch["text_b"]):
-            for text in (a, b):
-                if text not in found:
-                    found[text] = windows(text)
-            alike.append(similarity(found[a], found[b]) >= SIMILARITY)
-        yield batch.loc[alike, ["a", "b"]]
-
-
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) to verify, from texts(node, sketch)."""
-    spread = texts.select("node", F.explode("sketch").alias("bucket"))
+        yield pd.DataFrame({"node": batch["node"], "windows": [windows(t).astype("<u4").tobytes() for t in batch["text"]]})
+
+
+def linked(texts: list[np.ndarray], part: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that join all texts of a cell which are alike, directly or over
+    others. If the cell has two parts, only texts of different parts are compared."""
+    lengths = np.array([len(t) for t in texts])
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    terms = np.unique(np.concatenate(texts), return_inverse=True)[1]
+    order = np.argsort(terms, kind="stable")
+    owners = owner[order]
+    first = np.concatenate(([0], np.cumsum(np.bincount(terms))))
+    begin = np.concatenate(([0], np.cumsum(lengths)))
+    two = part.min() != part.max()
+    group = np.arange(len(texts))
+    for i in np.flatnonzero(part == part.min()).tolist():
+        own = terms[begin[i] : begin[i + 1]]
+        n = first[own + 1] - first[own]
+        places = np.arange(n.sum()) + np.repeat(first[own] - np.cumsum(n) + n, n)
+        shared = np.bincount(owners[places], minlength=len(texts))
+        enough = (shared >= SIMILARITY * (lengths + lengths[i] - shared)) & (group != group[i])
+        enough &= (part != part[i]) if two else (np.arange(len(texts)) > i)
+        others = np.flatnonzero(enough)
+        for j in others[np.argsort(-shared[others], kind="stable")].tolist():
+            if group[i] != group[j] and similarity(texts[i], texts[j]) >= SIMILARITY:
+                group[group == group[j]] = group[i]
+                yield i, j
+
+
+def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links of all cells in a partition that is sorted by cell."""
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        cell = rows[["bucket", "low", "high"]].to_numpy()
+        ends = np.flatnonzero((cell[1:] != cell[:-1]).any(axis=1)) + 1
+        nodes, part, data = rows["node"].to_numpy(), rows["part"].to_numpy(), rows["windows"].tolist()
+        found = []
+        for start, end in zip([0, *ends.tolist()], [*ends.tolist(), len(rows)]):
+            if end - start > 1:
+                texts = [np.frombuffer(x, "<u4") for x in data[start:end]]
+                found += [(nodes[start + i], nodes[start + j]) for i, j in linked(texts, part[start:end])]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    waiting: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        # The last cell of a batch may go on in the next.
+        cell = batch[["bucket", "low", "high"]].to_numpy()
+        if waiting and (cell[-1] == waiting[0][["bucket", "low", "high"]].to_numpy()[-1]).all():
+            waiting.append(batch)
+            continue
+        last = int(np.flatnonzero((cell != cell[-1]).any(axis=1))[-1]) + 1 if (cell != cell[-1]).any() else 0
+        yield links(pd.concat([*waiting, batch[:last]], ignore_index=True))
+        waiting = [batch[last:]]
+    if waiting:
+        yield links(pd.concat(waiting, ignore_index=True))
+
+
+def links_between(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Verified links (a, b) that join all texts which are alike and share a
+    bucket, from texts(node, text) and sketches(node, sketch)."""
+    spread = sketches.select("node", F.explode("sketch").alias("bucket"))
     sizes = spread.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = written(spread.join(sizes, "bucket"), "near-buckets")
-    central = shared.groupBy("node").agg(F.sum("size").alias("central"))
-    centres = shared.join(central, "node").groupBy("bucket").agg(F.max_by("node", F.struct("central", "node")).alias("centre"))
-    to_centre = shared.join(centres, "bucket").select(F.col("node").alias("a"), F.col("centre").alias("b"))
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK))
-    order = Window.partitionBy("bucket", "block").orderBy("node")
-    near = F.array(*(F.lead("node", k).over(order) for k in range(1, NEIGHBOURS + 1)))
-    to_near = shared.withColumn("block", block).withColumn("near", near).select(F.col("node").alias("a"), F.explode("near").alias("b")).where("b IS NOT NULL")
-    pairs = to_centre.union(to_near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return pairs.where("a < b").distinct()
-
-
-def near_classes(docs: DataFrame) -> DataFrame:
-    """One row per row of docs: doc_id, class_id (the smallest doc_id of its
-    class), n_links (verified links to texts of other words), class_size and
-    kept (whether the row represents its class).
-
-    A null text counts as empty; texts without words are one class, as are
-    all texts with the same words. Texts of fewer than five words are only
-    like texts with the same words. Rows without a doc_id belong to the class
-    of their text but never represent it if another can. Of repeated rows all
-    are returned, and one is kept. Other columns are ignored.
-    """
-    text = docs.select("doc_id", text_or_empty().alias("text"))
-    rows = written(ids_as_text(text).mapInPandas(sketched, "doc_id string, digest string, sketch array<long>").withColumn("doc_id", F.col("doc_id").cast("long")), "near-sketches")
-    folded = written(rows.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")), "near-texts")
-    pairs = written(candidates(folded.where("node IS NOT NULL")), "near-pairs")
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
-    of = lambda end: F.max(F.when(F.col("doc_id") == F.col(end), F.col("text"))).alias(f"text_{end}")
+    parts = F.ceil(F.sqrt("size") / PART)
+    shared = written(spread.join(sizes, "bucket").select("node", "bucket", parts.alias("parts")), "near-buckets")
     # Both sides grow with the table, so neither is broadcast at any size.
-    both = text.join(ends.hint("merge"), "doc_id").groupBy("a", "b").agg(of("a"), of("b"))
-    links = written(both.mapInPandas(verified, "a long, b long"), "near-links")
+    needed = texts.join(shared.select("node").distinct().hint("merge"), "node").dropDuplicates(["node"])
+    found = written(needed.mapInPandas(windowed, "node long, windows binary"), "near-windows")
+    cells = (
+        shared.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .select("node", "bucket", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    )
+    dealt = cells.join(found.hint("merge"), "node").repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "node")
+    return dealt.mapInPandas(compared, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def classified(docs: DataFrame) -> DataFrame:
+    """The rows of near_classes, each with its row_hash as `row`."""
+    text = docs.select("doc_id", text_or_empty().alias("text"), row_hash().alias("row"))
+    rows = written(ids_as_text(text).mapInPandas(sketched, "doc_id string, row long, digest string, sketch array<long>").withColumn("doc_id", F.col("doc_id").cast("long")), "near-sketches")
+    # Of rows with the same words, and later of a class, the smallest doc_id stands for all; a missing one comes last.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")).alias("first")
+    folded = written(rows.groupBy("digest").agg(first, F.count("*").alias("copies"), F.first("sketch").alias("sketch")).withColumn("node", F.col("first.row")), "near-texts")
+    links = written(links_between(text.select(F.col("row").alias("node"), "text"), folded), "near-links")
     n_links = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    classes = (
+    classes = written(
         folded.drop("sketch")
         .join(components(links), "node", "left")
         .join(n_links, "node", "left")
-        .select("digest", "copies", F.coalesce("root", "node").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select("digest", "first", "copies", F.coalesce("root", "node").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")),
+        "near-classes",
     )
-    sizes = classes.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
-    repeat = Window.partitionBy("doc_id", "digest").orderBy("class_id")
+    whole = classes.groupBy("root").agg(F.sum("copies").alias("class_size"), F.min("first").alias("stays"))
+    repeat = Window.partitionBy("row", "digest").orderBy("doc_id")
     return (
-        rows.select("doc_id", "digest")
-        .join(written(classes.join(sizes, classes["class_id"].eqNullSafe(sizes["class_id"])).drop(sizes["class_id"]), "near-classes"), "digest")
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.row_number().over(repeat) == 1))
-        .select("doc_id", "class_id", "n_links", "class_size", "kept")
+        rows.select("doc_id", "row", "digest")
+        .join(written(classes.join(whole, "root").select("digest", "n_links", "class_size", "stays"), "near-sizes"), "digest")
+        .withColumn("kept", (F.col("row") == F.col("stays.row")) & (F.row_number().over(repeat) == 1))
+        .select("doc_id", F.col("stays.doc_id").alias("class_id"), "n_links", "class_size", "kept", "row")
     )
 
 
+def near_classes(docs: DataFrame) -> DataFrame:
+    """One row per row of docs: doc_id, class_id (the smallest doc_id of its
+    class), n_links (links to texts of other words that hold the class
+    together), class_size and kept (whether the row represents its class).
+
+    A null text counts as empty; texts without words are one class, as are
+    all texts with the same words. Texts of fewer than five words are only
+    like texts with the same words. Rows without a doc_id, or with a repeated
+    one, belong to the class of their text; one without never represents it if
+    another can, and a class of such rows alone has no class_id. Of repeated
+    rows all are returned, and one is kept. Other columns are ignored.
+    """
+    return classified(docs).drop("row")
+
+
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """The rows of docs that represent their class, whole."""
-    return one_row_per_id(docs, near_classes(docs).where("kept"))
+    return one_row_each(docs, row_hash(), classified(docs).where("kept").select("row"))

@@ -54,6 +54,21 @@ def whole_row(df: DataFrame) -> Column:
     return F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("doc")
 
 
+def row_hash() -> Column:
+    """A number for a row's doc_id and text together: it tells rows apart
+    where ids are missing or repeated."""
+    return F.xxhash64("doc_id", text_or_empty())
+
+
+def one_row_each(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
+    """For each different value in kept, which has one column, a row of docs
+    with that key: the one with the longest text."""
+    keys = kept.toDF("key")
+    found = docs.select(key.alias("key"), whole_row(docs)).join(keys, "key", "left_semi")
+    best = Window.partitionBy("key").orderBy(F.length("doc.text").desc_nulls_last(), "doc.text")
+    return found.withColumn("place", F.row_number().over(best)).where("place = 1").select("doc.*")
+
+
 def one_row_per_id(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of docs whose doc_id occurs in kept, repeated rows once. Of
     different rows with one doc_id the longest text stays. A null doc_id is an

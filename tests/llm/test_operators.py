@@ -104,6 +104,26 @@ def test_near_classes(docs):
     assert sum(r.kept for r in found) == len(set(of.values()))
 
 
+def test_near_classes_of_large_groups(spark):
+    """Copies are each like their source but seldom like one another."""
+    sources = [prose(1000 + k, 300) for k in range(2)]
+
+    def copy(i: int) -> str:
+        words, at = sources[i % 2].split(" "), random.Random(i).randrange(276)
+        return " ".join(words[:at] + [f"own{i}x{k}" for k in range(24)] + words[at + 24 :])
+
+    texts = [copy(i) for i in range(598)] + sources
+    found = near_duplicates.near_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    sketches, windows = [[set(near_duplicates.sketch(w).tolist()) for w in map(near_duplicates.windows, texts)], [near_duplicates.windows(t) for t in texts]]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if root[a] != root[b] and sketches[a] & sketches[b] and near_duplicates.similarity(windows[a], windows[b]) >= near_duplicates.SIMILARITY:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(root)) and len(set(root)) < 5
+
+
 def test_similarity_is_that_of_windows_in_order():
     text = prose(5, 300)
     for edits in (0, 1, 5, 30):
