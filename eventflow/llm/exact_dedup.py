@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.staging import one_row_per_id, text_or_empty, without_spaces, written
+from eventflow.llm.staging import one_row_each, text_or_empty, without_spaces, written
 
 #: Bits that the directory uses at most; it has 2 ** MAX_DEPTH slots then.
 MAX_DEPTH = 14
@@ -98,4 +98,5 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """The rows of docs that stay, whole."""
-    return one_row_per_id(docs, find_copies(docs).where("kept"))
+    key = F.struct("doc_id", F.sha2(without_spaces(text_or_empty()), 256).alias("text_sha256"))
+    return one_row_each(docs, key, find_copies(docs).where("kept").select(F.struct("doc_id", "text_sha256")))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.staging import text_or_empty, whole_row, without_spaces, words_of, written
+from eventflow.llm.staging import row_hash, text_or_empty, whole_row, without_spaces, words_of, written
 
 SYMBOLS = "#*$%&|<>"
 MARKS = "!?"
@@ -183,5 +183,6 @@ def judged(docs: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of docs that are kept, whole. Repeated rows stay repeated."""
-    kept = judged(docs).where("kept").select(F.struct("doc_id").alias("id"))
-    return docs.select(F.struct("doc_id").alias("id"), whole_row(docs)).join(kept, "id", "left_semi").select("doc.*")
+    rows = docs.select(row_hash().alias("row"), whole_row(docs))
+    kept = judged(rows.select(F.col("row").alias("doc_id"), "doc.text")).where("kept").select(F.col("doc_id").alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -67,13 +67,3 @@ def one_row_each(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
     found = docs.select(key.alias("key"), whole_row(docs)).join(keys, "key", "left_semi")
     best = Window.partitionBy("key").orderBy(F.length("doc.text").desc_nulls_last(), "doc.text")
     return found.withColumn("place", F.row_number().over(best)).where("place = 1").select("doc.*")
-
-
-def one_row_per_id(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of docs whose doc_id occurs in kept, repeated rows once. Of
-    different rows with one doc_id the longest text stays. A null doc_id is an
-    id like others."""
-    ids = kept.select(F.struct("doc_id").alias("id"))
-    found = docs.select(F.struct("doc_id").alias("id"), whole_row(docs)).join(ids, "id", "left_semi")
-    best = Window.partitionBy("id").orderBy(F.length("doc.text").desc_nulls_last(), "doc.text")
-    return found.withColumn("place", F.row_number().over(best)).where("place = 1").select("doc.*")

@@ -124,6 +124,20 @@ def test_near_classes_of_large_groups(spark):
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(root)) and len(set(root)) < 5
 
 
+def test_rows_without_or_with_repeated_ids_stay(spark):
+    texts = [prose(2000 + i, 120) for i in range(6)]
+    rows = [(None, t, f"s{i}") for i, t in enumerate(texts[:3])] + [(7, t, "r") for t in texts[3:]]
+    junk = [(None, "##$$ " * 80, "junk"), (7, "too short", "junk")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for keep in (exact_dedup.distinct_documents, near_duplicates.distinct_documents):
+        again = docs.union(docs.limit(2))
+        assert sorted(r.text for r in keep(again).collect()) == sorted(texts)
+    alike = docs.union(spark.createDataFrame([(None, edited(texts[0], 1, 1), "x")], docs.schema))
+    assert near_duplicates.distinct_documents(alike).count() == len(texts)
+    good = quality_rules.good_documents(docs.union(spark.createDataFrame(junk, docs.schema)))
+    assert sorted(r.text for r in good.collect()) == sorted(texts)
+
+
 def test_similarity_is_that_of_windows_in_order():
     text = prose(5, 300)
     for edits in (0, 1, 5, 30):
