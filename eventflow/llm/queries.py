@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm import exact_dedup, language_model, mixing, near_duplicates, packing, personal_data, quality_rules, sharding, toxicity, warc
+from eventflow.llm import exact_dedup, language_model, mixing, near_duplicates, packing, personal_data, pieces, quality_rules, search, sharding, toxicity, warc
 from eventflow.llm.staging import table
 from eventflow.session import new_work_dir
 
@@ -70,3 +70,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").where(~held_out)
     scores = toxicity.scored(table(spark, data_dir, "documents"), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents most like it in words."""
+    return search.best_matches(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document's subword ids, of their spans, and of the
+    text that the ids spell."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokens = pieces.encoded(table(spark, data_dir, "documents"), model)
+    sums = tokens.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.concat("starts", "ends"), 256).alias("spans_sha256"),
+        "ids",
+    )
+    decoded = F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
+    return pieces.decoded(sums, model).select("doc_id", "n_tokens", "ids_sha256", decoded, "spans_sha256")
