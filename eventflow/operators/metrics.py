@@ -10,6 +10,7 @@ windows; see ``rank_all``.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,18 +31,35 @@ def revenue_expr(event_type: Column, amount: Column, skip_infinite: bool = False
     return F.coalesce(F.sum(F.when((event_type == "purchase") & counted, amount)), F.lit(0.0))
 
 
+def user_word() -> Column:
+    """Which 64 neighbouring user ids an event's user belongs to."""
+    return F.shiftright("user_id", 6).alias("user_word")
+
+
+def user_bits() -> Column:
+    """Aggregate: a number with one bit for each user of a word. Its bits
+    count distinct users exactly, and up to 64 users travel as one row."""
+    return F.bit_or(F.expr("shiftleft(1L, user_id & 63)"))
+
+
 def kpis(events: DataFrame, group: str, all_groups: DataFrame | None = None) -> DataFrame:
     """Total events, unique users, purchase revenue and last ingest time.
 
     With ``all_groups`` (one column, ``group``), every listed group gets a
     row, empty ones with zeros and a NULL time.
     """
-    agg = events.groupBy(group).agg(
+    parts = events.groupBy(group, user_word()).agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct("user_id").alias("unique_users"),
+        user_bits().alias("users"),
         revenue_expr(F.col("event_type"), F.col("amount")).alias("purchase_revenue"),
         F.max("ingested_at").alias("last_ingested"),
     )
+    agg = parts.groupBy(group).agg(
+        F.sum("total_events").alias("total_events"),
+        F.coalesce(F.sum(F.bit_count("users")), F.lit(0)).alias("unique_users"),
+        F.sum("purchase_revenue").alias("purchase_revenue"),
+        F.max("last_ingested").alias("last_ingested"),
+    )
     if all_groups is None:
         return agg
     return all_groups.join(agg, group, "left").select(
@@ -92,10 +110,20 @@ def amount_histogram(
     """Purchase amounts in ``bins`` equal-width bins between the least and
     greatest finite amount of each group; empty bins are left out.
     ``few_groups`` says the number of groups is proven small."""
+    prices = events.select(group, purchase_price().alias("amount"), F.lit(1).alias("purchases"))
+    return price_histogram(prices.where("amount IS NOT NULL"), group, bins, few_groups)
+
+
+def purchase_price() -> Column:
+    """The amount of a purchase, if it is a finite number."""
+    amount = F.col("amount")
+    finite = ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
+    return F.when((F.col("event_type") == "purchase") & finite, amount)
+
+
+def price_histogram(purchases: DataFrame, group: str, bins: int, few_groups: bool | None) -> DataFrame:
+    """The histogram of purchases, each row an amount and how often it occurs."""
     amount = F.col("amount")
-    purchases = events.where(
-        (F.col("event_type") == "purchase") & ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
-    ).select(group, "amount")
     # One row per group, broadcast when proven small, so a hot group is
     # never gathered into one task by a shuffle join.
     bounds = _small_side(
@@ -107,7 +135,7 @@ def amount_histogram(
     counted = (
         purchases.join(bounds, group)
         .groupBy(group, bin_.alias("bin"), "lo", "hi")
-        .agg(F.count(F.lit(1)).alias("purchases"))
+        .agg(F.sum("purchases").alias("purchases"))
     )
     width = (hi - lo)
     return counted.select(
@@ -181,6 +209,34 @@ def rank_all(df: DataFrame, group: str, order: list[Column], partitions: int | N
     return ranked.select(*df.columns, rank.alias("rank"))
 
 
+def newest_first_key() -> Column:
+    """A number that never falls in `newest_first_order`: it goes by event
+    time, and for events without one by the beginning of the event_id."""
+    beginning = F.conv(F.rpad(F.substring(F.hex("event_id"), 1, 12), 12, "0"), 16, 10).cast("double")
+    untimed = F.lit(1e16) - F.coalesce(beginning, F.lit(0.0)) + F.lit(2.0**48)
+    return F.coalesce(-F.unix_micros("event_ts").cast("double"), untimed)
+
+
+def ranks(df: DataFrame, group: str, order: list[Column], key: Column, slices: int) -> DataFrame:
+    """Rank every row of each group in ``order``, from 1, in column rank.
+
+    ``key`` is a number that never falls in that order. Its approximate
+    quantiles cut the rows into about ``slices`` slices, always at the same
+    places; rows are numbered within their slice and the sizes of earlier
+    slices are added. No group meets in one task, and nothing is stored.
+    """
+    shares = [i / slices for i in range(1, slices)] or [0.5]
+    ends = df.agg(F.percentile_approx(key, shares, max(10_000, 10 * slices))).first()[0] or []
+    cut = Bucketizer(splits=[-float("inf"), *(sorted(set(ends)) or [0.0]), float("inf")], inputCol="_key", outputCol="_slice")
+    sliced = cut.transform(df.withColumn("_key", key)).drop("_key")
+    sizes = sliced.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(group, "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order))
+    numbered = sliced.withColumn("rank", place).join(broadcast_if_small(before), [group, "_slice"])
+    return numbered.select(*df.columns, (F.col("rank") + F.col("_before")).alias("rank"))
+
+
 def kpi_text(kpi: DataFrame, group: str) -> DataFrame:
     """KPIs formatted for display: 12,345 / $1,234.50 / HH:MM:SS."""
     return kpi.select(

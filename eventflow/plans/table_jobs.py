@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.operators import carts
 from eventflow.operators import metrics as M
 from eventflow.operators.dashboard import refresh
 from eventflow.operators.sizing import partitions_for
@@ -146,8 +147,8 @@ def events_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _tables(spark, data_dir)
     live = tables.files.where("added_version IS NOT NULL AND removed_version IS NULL").agg(F.sum("size_bytes")).first()[0]
     snap = tables.snapshot().select(GROUP, *DISPLAY_COLUMNS)
-    ranked = M.rank_all(snap, GROUP, M.newest_first_order(), partitions_for(spark, live or 0))
-    return ranked.select(GROUP, "rank", *DISPLAY_COLUMNS)
+    ranked = M.ranks(snap, GROUP, M.newest_first_order(), M.newest_first_key(), partitions_for(spark, live or 0))
+    return ranked.select(GROUP, F.col("rank").cast("int").alias("rank"), *DISPLAY_COLUMNS)
 
 
 def kpi_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,3 +278,9 @@ def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and week in which users were first seen: how many of them
     have events in that and each later week, and their share."""
     return M.weekly_retention(_tables(spark, data_dir).snapshot(), GROUP)
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, user and product: cart additions that no later purchase of
+    the product closed, with the first and last of them, for reminders."""
+    return carts.open_additions(_tables(spark, data_dir).snapshot(), GROUP)

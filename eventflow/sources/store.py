@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.sizing import MAX_BROADCAST_ROWS
 from eventflow.sources.tables import read_table
-from eventflow.streaming.ingest import committed_versions, read_ingested
+from eventflow.streaming.ingest import last_version, read_ingested
 
 # Data columns of the events table, in stored order.
 DATA_COLUMNS = (
@@ -96,8 +96,8 @@ class EventTables:
         rows = data.select(
             *[c for c in data.columns if c != "version"], meta["file_path"].alias("file_path")
         )
-        folders = [f"{table_dir}/version={v}" for v in committed_versions(spark, table_dir)]
-        listing = spark.read.format("binaryFile").option("basePath", table_dir).option("pathGlobFilter", "*.parquet").load(folders)
+        listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_dir)
+        listing = listing.where(F.col("version") <= last_version(spark, table_dir))
         files = (
             listing.select(
                 meta["file_path"].alias("path"),

@@ -21,14 +21,16 @@ import os
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from eventflow.operators.ingest import CLEAN_COLUMNS, parse_records
 from eventflow.session import finished_folders
 
 DEFAULT_TRIGGER = "10 seconds"
+BATCH_COUNTS = "batch_id bigint, kept bigint, rejected bigint"
 
 
 def _has_entries(spark: SparkSession, path: str) -> bool:
@@ -81,7 +83,12 @@ def write_batch(
         stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
         parsed = parse_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            clean = parsed.where(F.col("reason").isNull()).select(
+            # Counted while the rows are written, without a job of its own.
+            counts = Observation()
+            counted = parsed.observe(
+                counts, F.count(F.when(F.col("reason").isNull(), 1)).alias("kept"), F.count("reason").alias("rejected")
+            )
+            clean = counted.where(F.col("reason").isNull()).select(
                 *[c for c in CLEAN_COLUMNS if c != "ingested_at"], stamp.alias("ingested_at")
             )
             _write_version(clean, table_dir, batch_id, sink_format, app_id)
@@ -90,12 +97,8 @@ def write_batch(
             )
             if quarantine_dir:
                 _write_version(rejected, quarantine_dir, batch_id, sink_format, app_id + "-rejects")
-            counts = parsed.agg(
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-                F.count(F.when(F.col("reason").isNull(), 1)).alias("kept"),
-                F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
-            )
-            counts.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/_batches/batch={batch_id}")
+            row = batch.sparkSession.createDataFrame([(batch_id, counts.get["kept"], counts.get["rejected"])], BATCH_COUNTS)
+            row.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/_batches/batch={batch_id}")
         finally:
             parsed.unpersist()
 
@@ -138,23 +141,30 @@ def start_ingest(
     return writer.start()
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Versions whose write finished, in order."""
-    return finished_folders(spark, table_dir, "version")
+def last_version(spark: SparkSession, table_dir: str, version: int | None = None) -> int:
+    """The newest version whose write finished, at or before ``version``.
+
+    Versions are written in order, so all before it are finished too."""
+    versions = [v for v in finished_folders(spark, table_dir, "version") if version is None or v <= version]
+    if not versions:
+        raise FileNotFoundError(f"no committed versions under {table_dir}")
+    return versions[-1]
 
 
-def read_ingested(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame:
+def read_ingested(spark: SparkSession, table_dir: str, version: int | None = None, schema: StructType | None = None) -> DataFrame:
     """Read the table the ingest writes, optionally as of a version.
 
     Only versions whose write finished are read, so a reader never sees a
-    batch that is still being written or was cut short. Columns added by
-    later batches read NULL in earlier rows.
+    batch that is still being written or was cut short. Spark finds the
+    version folders itself and reads those asked for.
+
+    The columns are those of the newest version read, so no other file is
+    opened to learn them; a column that earlier versions lack reads NULL
+    there. Pass ``schema`` to read columns that newer versions no longer have.
     """
-    versions = [v for v in committed_versions(spark, table_dir) if version is None or v <= version]
-    if not versions:
-        raise FileNotFoundError(f"no committed versions under {table_dir}")
-    paths = [f"{table_dir}/version={v}" for v in versions]
-    return spark.read.option("mergeSchema", "true").option("basePath", table_dir).parquet(*paths)
+    newest = last_version(spark, table_dir, version)
+    columns = schema or spark.read.parquet(f"{table_dir}/version={newest}").schema
+    return spark.read.schema(columns).parquet(table_dir).where(F.col("version") <= newest)
 
 
 def batch_counts(spark: SparkSession, table_dir: str) -> DataFrame:

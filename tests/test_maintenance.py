@@ -131,3 +131,12 @@ def test_compaction_and_append_with_nothing_to_do(spark, scratch, tables):
     assert (row["rows"], row["files_before"], row["files_after"]) == (0, 0, 0)
     same = MT.append_batch(spark, tables, tables.snapshot().limit(0), f"{scratch}/a")
     assert same is tables
+
+
+def test_append_keeps_table_paths_as_text(spark, scratch, tables):
+    """A made-up table whose path reads like a number."""
+    files = tables.files.withColumn("table_path", F.lit("007"))
+    numbered = EventTables(tables.rows, files, tables.commits.withColumn("table_path", F.lit("007")))
+    batch = numbered.snapshot().limit(5).withColumn("replayed", F.lit(True))
+    after = MT.append_batch(spark, numbered, batch, f"{scratch}/append").snapshot()
+    assert {tuple(r) for r in after.groupBy("table_path").agg(F.count("replayed")).collect()} == {("007", 5)}

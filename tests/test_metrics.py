@@ -117,3 +117,24 @@ def test_top_n_of_any_size(spark):
     data = spark.range(5000).select(F.lit("t").alias("g"), F.col("id"))
     top = M.top_n(data, "g", [F.col("id").desc()], 1500).collect()
     assert {r["id"]: r["rank"] for r in top} == {4999 - k: k + 1 for k in range(1500)}
+
+
+def test_ranks_match_a_window(spark):
+    """Ties, events without a time and a group that holds most rows."""
+    from pyspark.sql import Window
+
+    data = [ev(f"evt-{i * 7919 % 1000}", ts=T0 + dt.timedelta(seconds=i % 40) if i % 5 else None, table="t" if i % 9 else "u", user=i) for i in range(900)]
+    df = rows(spark, data)
+    w = F.row_number().over(Window.partitionBy("table_path").orderBy(*M.newest_first_order()))
+    expected = sorted(map(tuple, df.select("table_path", "user_id", w).collect()))
+    for slices in (1, 7, 100):
+        got = M.ranks(df, "table_path", M.newest_first_order(), M.newest_first_key(), slices)
+        assert sorted(map(tuple, got.select("table_path", "user_id", "rank").collect())) == expected
+    assert M.ranks(rows(spark, []), "table_path", M.newest_first_order(), M.newest_first_key(), 5).count() == 0
+
+
+def test_distinct_users_of_any_id(spark):
+    ids = [0, -1, 1, 63, 64, -64, -65, 2**31 - 1, -(2**31), 7, 7, None]
+    k = M.kpis(rows(spark, [ev(str(i), user=u) for i, u in enumerate(ids)]), "table_path").collect()[0]
+    assert (k["total_events"], k["unique_users"]) == (12, 10)
+    assert M.kpis(rows(spark, [ev("a", user=None)]), "table_path").collect()[0]["unique_users"] == 0
