@@ -1,8 +1,9 @@
 """One refresh of the live dashboard over the events tables.
 
-Every panel is computed from the same snapshot, read once and kept for
-the duration of one refresh; only the small panel results reach the
-caller. ``run`` repeats the refresh on a fixed interval.
+Two scans feed all panels. The first reduces the snapshot by several keys at
+once, to a summary that figures, shares, timeline and histogram are read from;
+the second finds the latest events. ``run`` repeats the refresh on a fixed
+interval.
 """
 
 from __future__ import annotations
@@ -10,11 +11,11 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.operators import metrics as M
+from eventflow.session import checkpoint_root
 from eventflow.sources.store import DISPLAY_COLUMNS, EventTables
 
 PANEL_COLUMNS = ("panel", "table_path", "label", "value", "detail")
@@ -25,17 +26,36 @@ def _figure(label: str, value, detail=None):
     return F.struct(F.lit(label).alias("label"), value.alias("value"), text.alias("detail"))
 
 
-def refresh(tables: EventTables, snapshot: DataFrame | None = None) -> DataFrame:
+def summarise(snapshot: DataFrame, group: str) -> DataFrame:
+    """Events counted by minute and type, by 64 neighbouring users and by
+    purchase price in one pass; ``part`` says which of these a row belongs to."""
+    minute, price = F.date_trunc("minute", "event_ts").alias("minute"), M.purchase_price().alias("price")
+    keyed = snapshot.select(group, "event_type", "user_id", "amount", "ingested_at", minute, M.user_word(), price)
+    kinds = keyed.withColumn("kind", F.col("event_type"))
+    sets = {"timeline": ["minute", "kind"], "users": ["user_word"], "prices": ["price"]}
+    keys = [key for part in sets.values() for key in part]
+    part = F.when(F.grouping("minute") == 0, "timeline").when(F.grouping("user_word") == 0, "users").otherwise("prices")
+    return kinds.groupingSets([[group, *part] for part in sets.values()], group, *keys).agg(part.alias("part"), *M.kpi_parts())
+
+
+def refresh(tables: EventTables) -> DataFrame:
     """All panels of one refresh in one long table:
 
     panel    kpi | type_share | timeline | histogram | latest
     label    the figure, type, minute, bin or rank
     value    the number shown
     detail   extra text (type of a timeline bar, bin edges, the event row)
+
+    The summary is worked out at once and kept in the session's checkpoint
+    folder, which Spark clears when spark.cleaner.referenceTracking.cleanCheckpoints
+    is on.
     """
-    snap = snapshot if snapshot is not None else tables.snapshot()
+    snap = tables.snapshot()
     g = "table_path"
-    kpi = M.kpis(snap, g, tables.table_paths())
+    checkpoint_root(snap.sparkSession)
+    summary = summarise(snap, g).checkpoint()
+    part = lambda name: summary.where(F.col("part") == name)
+    kpi = M.kpi_totals(part("users"), g, tables.table_paths())
     kpi_rows = kpi.select(
         g,
         F.inline(
@@ -47,15 +67,17 @@ def refresh(tables: EventTables, snapshot: DataFrame | None = None) -> DataFrame
             )
         ),
     ).select(F.lit("kpi").alias("panel"), g, "label", "value", "detail")
-    shares = M.by_type(snap, g).select(
+    minutes = part("timeline").select(g, "minute", F.col("kind").alias("event_type"), F.col("total_events").alias("events"))
+    shares = M.type_shares(minutes.groupBy(g, "event_type").agg(F.sum("events").alias("events")), g).select(
         F.lit("type_share").alias("panel"), g, F.col("event_type").alias("label"), F.col("share").alias("value"),
         F.col("events").cast("string").alias("detail"),
     )
-    timeline = M.per_minute(snap, g).select(
+    timeline = minutes.where(F.col("minute").isNotNull()).select(
         F.lit("timeline").alias("panel"), g, F.col("minute").cast("string").alias("label"),
         F.col("events").cast("double").alias("value"), F.col("event_type").alias("detail"),
     )
-    hist = M.amount_histogram(snap, g, few_groups=tables.log_is_small).select(
+    prices = part("prices").where(F.col("price").isNotNull()).select(g, F.col("price").alias("amount"), F.col("total_events").alias("purchases"))
+    hist = M.price_histogram(prices, g, M.HISTOGRAM_BINS, tables.log_is_small).select(
         F.lit("histogram").alias("panel"), g, F.col("bin").cast("string").alias("label"),
         F.col("purchases").cast("double").alias("value"),
         F.concat_ws(" to ", F.col("bin_start").cast("string"), F.col("bin_end").cast("string")).alias("detail"),
@@ -78,11 +100,6 @@ def run(
     done = 0
     while refreshes is None or done < refreshes:
         started = time.monotonic()
-        tables = load()
-        snap = tables.snapshot().persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            on_refresh(refresh(tables, snap))
-        finally:
-            snap.unpersist()
+        on_refresh(refresh(load()))
         done += 1
         time.sleep(max(0.0, every_seconds - (time.monotonic() - started)))

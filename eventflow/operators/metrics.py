@@ -42,18 +42,26 @@ def user_bits() -> Column:
     return F.bit_or(F.expr("shiftleft(1L, user_id & 63)"))
 
 
+def kpi_parts() -> list[Column]:
+    """Aggregates per group and user word that `kpi_totals` adds up."""
+    return [
+        F.count(F.lit(1)).alias("total_events"),
+        user_bits().alias("users"),
+        revenue_expr(F.col("event_type"), F.col("amount")).alias("purchase_revenue"),
+        F.max("ingested_at").alias("last_ingested"),
+    ]
+
+
 def kpis(events: DataFrame, group: str, all_groups: DataFrame | None = None) -> DataFrame:
     """Total events, unique users, purchase revenue and last ingest time.
 
     With ``all_groups`` (one column, ``group``), every listed group gets a
     row, empty ones with zeros and a NULL time.
     """
-    parts = events.groupBy(group, user_word()).agg(
-        F.count(F.lit(1)).alias("total_events"),
-        user_bits().alias("users"),
-        revenue_expr(F.col("event_type"), F.col("amount")).alias("purchase_revenue"),
-        F.max("ingested_at").alias("last_ingested"),
-    )
+    return kpi_totals(events.groupBy(group, user_word()).agg(*kpi_parts()), group, all_groups)
+
+
+def kpi_totals(parts: DataFrame, group: str, all_groups: DataFrame | None = None) -> DataFrame:
     agg = parts.groupBy(group).agg(
         F.sum("total_events").alias("total_events"),
         F.coalesce(F.sum(F.bit_count("users")), F.lit(0)).alias("unique_users"),
@@ -89,8 +97,11 @@ def _small_side(per_group: DataFrame, few_groups: bool | None) -> DataFrame:
 
 def by_type(events: DataFrame, group: str) -> DataFrame:
     """Events per type with each type's share of the group's events."""
-    counts = events.groupBy(group, "event_type").agg(F.count(F.lit(1)).alias("events"))
-    # One row per (group, type): a handful of types per group.
+    return type_shares(events.groupBy(group, "event_type").agg(F.count(F.lit(1)).alias("events")), group)
+
+
+def type_shares(counts: DataFrame, group: str) -> DataFrame:
+    """Each type's share, from one row per group and type."""
     total = F.sum("events").over(Window.partitionBy(group))
     return counts.select(group, "event_type", "events", (F.col("events") / total).alias("share"))
 

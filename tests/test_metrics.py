@@ -113,6 +113,28 @@ def test_dashboard_refresh_loop(spark, sf001):
     assert counts["kpi"] == 4 and counts["latest"] == 50
 
 
+def test_dashboard_panels_equal_single_metrics(spark, sf001):
+    """The panels read from one summary, and a second scan for the events."""
+    from eventflow.operators import dashboard
+    from eventflow.plans import table_jobs
+    from eventflow.sources.store import EventTables
+
+    panels = dashboard.refresh(EventTables.load(spark, sf001))
+    assert panels._jdf.queryExecution().executedPlan().toString().count("event_store.parquet") == 1
+    got = {}
+    for r in panels.collect():
+        got.setdefault(r["panel"], []).append((r["table_path"], r["label"], r["value"], r["detail"]))
+    k = table_jobs.kpi_summary(spark, sf001).collect()[0]
+    figures = {r[1]: r[2] for r in got["kpi"]}
+    assert (figures["total_events"], figures["unique_users"]) == (k["total_events"], k["unique_users"])
+    assert math.isclose(figures["purchase_revenue"], k["purchase_revenue"])
+    assert {(r[0], r[1], int(r[3])) for r in got["type_share"]} == {tuple(r)[:3] for r in table_jobs.events_by_type(spark, sf001).collect()}
+    minutes = table_jobs.events_per_minute(spark, sf001).select("table_path", F.col("minute").cast("string"), F.col("events").cast("double"), "event_type")
+    assert sorted(got["timeline"]) == sorted(map(tuple, minutes.collect()))
+    bins = table_jobs.purchase_amount_histogram(spark, sf001).collect()
+    assert {(r[0], r[1], r[2]) for r in got["histogram"]} == {(r["table_path"], str(r["bin"]), r["purchases"]) for r in bins}
+
+
 def test_top_n_of_any_size(spark):
     data = spark.range(5000).select(F.lit("t").alias("g"), F.col("id"))
     top = M.top_n(data, "g", [F.col("id").desc()], 1500).collect()

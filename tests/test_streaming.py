@@ -121,14 +121,13 @@ def test_live_metrics_equal_batch(spark, scratch, topic):
     all_records = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic)
     clean = ingest.parse_records(all_records).where("reason IS NULL")
 
-    for q in live.start_kpis(_source(spark, topic), f"{scratch}/kpi", f"{scratch}/kc", available_now=True):
-        q.awaitTermination()
+    live.start_kpis(_source(spark, topic), f"{scratch}/kpi", f"{scratch}/kc", available_now=True).awaitTermination()
     k = live.read_kpis(spark, f"{scratch}/kpi").collect()[0]
     b = clean.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("u")).collect()[0]
     assert (k["total_events"], k["unique_users"]) == (b["n"], b["u"])
 
     live.start_per_minute(_source(spark, topic), f"{scratch}/pm", f"{scratch}/pc", available_now=True).awaitTermination()
-    got = sorted(tuple(r) for r in live.latest_output(spark, f"{scratch}/pm").collect())
+    got = sorted(tuple(r) for r in live.read_per_minute(spark, f"{scratch}/pm").collect())
     want = sorted(tuple(r) for r in M.per_minute(clean, "topic").collect())
     assert got == want
 
@@ -143,12 +142,10 @@ def test_live_metrics_equal_batch(spark, scratch, topic):
 
 def test_live_kpis_survive_restart(spark, scratch, topic):
     out, ckpt = f"{scratch}/kpi", f"{scratch}/kc"
-    for q in live.start_kpis(_source(spark, topic), out, ckpt, available_now=True):
-        q.awaitTermination()
+    live.start_kpis(_source(spark, topic), out, ckpt, available_now=True).awaitTermination()
     first = live.read_kpis(spark, out).collect()[0]
     write_file(spark, topic, "part9", batch_rows(200, 10))
-    for q in live.start_kpis(_source(spark, topic), out, ckpt, available_now=True):
-        q.awaitTermination()
+    live.start_kpis(_source(spark, topic), out, ckpt, available_now=True).awaitTermination()
     second = live.read_kpis(spark, out).collect()[0]
     assert second["total_events"] == first["total_events"] + 10
     all_records = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic)
@@ -156,6 +153,19 @@ def test_live_kpis_survive_restart(spark, scratch, topic):
     assert second["unique_users"] == clean.select("user_id").distinct().count()
 
 
+def test_a_batch_writes_only_the_minutes_it_changed(spark, scratch, topic):
+    out, ckpt = f"{scratch}/pm", f"{scratch}/pc"
+    live.start_per_minute(_source(spark, topic), out, ckpt, available_now=True).awaitTermination()
+    before = {tuple(r)[:3]: r["events"] for r in live.read_per_minute(spark, out).collect()}
+    write_file(spark, topic, "part9", batch_rows(300, 1) + batch_rows(301, 1, late=True))
+    for _ in range(2):  # the second run finds nothing new
+        live.start_per_minute(_source(spark, topic), out, ckpt, available_now=True).awaitTermination()
+    changed = spark.read.parquet(f"{out}/batch=3").collect()
+    assert len(changed) == 2
+    after = {tuple(r)[:3]: r["events"] for r in live.read_per_minute(spark, out).collect()}
+    assert after == before | {tuple(r)[:3]: before.get(tuple(r)[:3], 0) + 1 for r in changed}
+
+
 def test_stream_publisher_checks_each_batch(spark, scratch):
     import pyarrow as pa
     import pyarrow.parquet as pq
