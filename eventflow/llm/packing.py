@@ -7,8 +7,11 @@ are still unused against a seed by BM25, and the best fill the seed's window;
 the last one is cut where the window ends. Only a shard's last window can
 have room left.
 
-A shard holds a bounded number of documents. Documents are dealt to shards
-in the order of a min-hash of their tokens, so that related ones meet.
+A shard holds a bounded number of documents. Before they are dealt to shards,
+all documents are sorted by the token that a weighted min-hash picks: of all
+tokens it may pick, it favours rare ones, and two documents pick the same one
+the more often the more such tokens they share. So related documents meet in a
+shard wherever they lie in the table.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ DOCUMENTS_PER_SHARD = 4096
 QUERY_TERMS = 12
 #: BM25's usual parameters: saturation of term counts and weight of length.
 K1, B = 1.2, 0.75
+#: Shards that a task handles in turn.
+SHARDS_PER_TASK = 16
 HASH = np.uint32(2654435761)
 
 PIECES = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -106,6 +111,21 @@ def crc(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
+def telling_token(ids: np.ndarray) -> int:
+    """The token that a weighted min-hash picks, with its hash in front, so
+    that picks are spread evenly; 0 without tokens.
+
+    Byte-pair merges are numbered from common to rare, so a token's id tells
+    how rare it is, and its weight is the square of that."""
+    if not len(ids):
+        return 0
+    ids = np.unique(ids)
+    hashes = ids * HASH
+    waits = -np.log((hashes + 1.0) / 2.0**32) / (ids + 1.0) ** 2
+    picked = waits.argmin()
+    return int(hashes[picked]) << 16 | int(ids[picked]) & 0xFFFF
+
+
 def tokenised(encoder: TokenIds):
     """Per document: its token count, a checksum of each whole window, the
     remaining ids and a min-hash of them."""
@@ -117,35 +137,45 @@ def tokenised(encoder: TokenIds):
                 ids = np.append(encoder.encode(text), np.uint32(SEPARATOR))
                 whole = len(ids) // WINDOW * WINDOW
                 rest = ids[whole:]
-                near = int((rest * HASH).min()) if len(rest) else 0
+                near = telling_token(rest[:-1])  # without the separator
                 rows.append((doc_id, len(ids), [crc(ids[i : i + WINDOW]) for i in range(0, whole, WINDOW)], rest.astype(encoder.dtype).tobytes(), near))
             yield pd.DataFrame(rows, columns=["doc_id", "doc_tokens", "whole", "rest", "near"])
 
     return run
 
 
+def in_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of a partition, a shard at a time."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= DOCUMENTS_PER_SHARD:
+            rows = pd.concat(held, ignore_index=True)
+            yield rows[:DOCUMENTS_PER_SHARD]
+            held = [rows[DOCUMENTS_PER_SHARD:]]
+    if sum(map(len, held)):
+        yield pd.concat(held, ignore_index=True)
+
+
 def packed(dtype: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Pack one shard: the rows of a partition."""
-        rows = pd.concat(list(batches) or [pd.DataFrame({"doc_id": [], "doc_tokens": [], "whole": [], "rest": [], "near": []})], ignore_index=True)
-        if not len(rows):
-            return
         sequence = TaskContext.get().partitionId() << 32
-        pieces = []
-        doc_ids, tokens = rows["doc_id"].tolist(), rows["doc_tokens"].tolist()
-        for i, sums in enumerate(rows["whole"]):
-            for k, value in enumerate(sums):
-                pieces.append((doc_ids[i], k * WINDOW, WINDOW, int(value), tokens[i], sequence, 0))
+        for rows in in_shards(batches):
+            pieces = []
+            doc_ids, tokens = rows["doc_id"].tolist(), rows["doc_tokens"].tolist()
+            for i, sums in enumerate(rows["whole"]):
+                for k, value in enumerate(sums):
+                    pieces.append((doc_ids[i], k * WINDOW, WINDOW, int(value), tokens[i], sequence, 0))
+                    sequence += 1
+            rests = [np.frombuffer(x, dtype) for x in rows["rest"]]
+            for window in Shard(rests).windows():
+                offset = 0
+                for i, start, end in window:
+                    before = tokens[i] - len(rests[i])
+                    pieces.append((doc_ids[i], before + start, end - start, crc(rests[i][start:end]), tokens[i], sequence, offset))
+                    offset += end - start
                 sequence += 1
-        rests = [np.frombuffer(x, dtype) for x in rows["rest"]]
-        for window in Shard(rests).windows():
-            offset = 0
-            for i, start, end in window:
-                before = tokens[i] - len(rests[i])
-                pieces.append((doc_ids[i], before + start, end - start, crc(rests[i][start:end]), tokens[i], sequence, offset))
-                offset += end - start
-            sequence += 1
-        yield pd.DataFrame(pieces, columns=[c.split()[0] for c in PIECES.split(", ")])
+            yield pd.DataFrame(pieces, columns=[c.split()[0] for c in PIECES.split(", ")])
 
     return run
 
@@ -155,7 +185,7 @@ def pack(docs: DataFrame, tokenizer: str) -> DataFrame:
     ids, ids_crc32 (of the ids as little-endian 32-bit numbers), doc_tokens
     (with the separator), and the sequence_id and offset where it lies.
 
-    tokenizer: path of the tokenizer's rank file, read once by the driver.
+    tokenizer: path of a byte-level tokenizer's file, read once by the driver.
     A null or empty text is a separator alone. Repeated rows are packed each
     on its own. An empty table gives an empty result. Other columns are
     ignored.
@@ -164,5 +194,6 @@ def pack(docs: DataFrame, tokenizer: str) -> DataFrame:
     text = docs.select("doc_id", text_or_empty().alias("text"))
     rows = written(ids_as_text(text).mapInPandas(tokenised(encoder), "doc_id string, doc_tokens long, whole array<long>, rest binary, near long"), "token-ids")
     shards = max(1, -(-rows.count() // DOCUMENTS_PER_SHARD))
-    dealt = rows.repartitionByRange(shards, "near", "doc_id", F.crc32("rest")).sortWithinPartitions("near", "doc_id", "rest")
+    tasks = max(-(-shards // SHARDS_PER_TASK), min(shards, docs.sparkSession.sparkContext.defaultParallelism * 4))
+    dealt = rows.repartitionByRange(tasks, "near", "doc_id", F.crc32("rest")).sortWithinPartitions("near", "doc_id", "rest")
     return dealt.mapInPandas(packed(encoder.dtype), PIECES).withColumn("doc_id", F.col("doc_id").cast("long"))

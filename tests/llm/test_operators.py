@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventflow.llm import exact_dedup, language_model, mixing, near_duplicates, packing, personal_data, quality_rules, sharding, toxicity, warc
 from eventflow.llm.components import components
+from eventflow.llm.tokens import TokenIds
 
 SPACE = r"[\x20\x09-\x0D]"
 SCHEMA = "doc_id long, text string, lang string, source string, key int, size int, id string, doc string, place int, words string"
@@ -56,7 +57,7 @@ def tokenizer():
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
         pytest.skip("TOKENIZER_DIR is not set")
-    return os.path.join(folder, "byte_bpe_50k.tiktoken")
+    return os.path.join(folder, "byte_bpe_50k.json")
 
 
 def test_quality_counts(docs):
@@ -201,7 +202,7 @@ def test_mix_reaches_targets(docs):
 def test_packing_round_trip(docs, tokenizer):
     from tokenizers import Tokenizer
 
-    whole = Tokenizer.from_file(tokenizer.replace(".tiktoken", ".json"))
+    whole = Tokenizer.from_file(tokenizer)
     pieces = packing.pack(docs, tokenizer).collect()
     texts = {r[0]: r[1] or "" for r in documents()} | {None: documents()[-1][1]}
     copies = Counter(r[0] for r in documents())
@@ -313,3 +314,27 @@ def test_empty_tables(spark, tokenizer, scratch):
         warc.archived(pages, f"{scratch}/archives"), quality_rules.good_documents(docs), near_duplicates.distinct_documents(docs), mixing.mixed_documents(docs),
     ):
         assert result.count() == 0
+
+
+def test_token_ids_of_endless_white_space(tokenizer):
+    from tokenizers import Tokenizer
+
+    encoder, library = TokenIds(tokenizer), Tokenizer.from_file(tokenizer)
+    for text in (" " * 1_000_000, "a" + "\n" * 300_000 + "b  <|endoftext|>", "\x00\xad é 🙂", ""):
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_related_documents_share_windows(spark, tokenizer, monkeypatch):
+    """Documents of a topic lie far apart in the table, and in many shards'
+    worth of others."""
+    monkeypatch.setattr(packing, "DOCUMENTS_PER_SHARD", 64)
+    chance = random.Random(8)
+    topics = [[prose(1000 + 40 * t + k, 1).strip(".") + chr(97 + t % 26) * 2 for k in range(30)] for t in range(20)]
+    texts = [" ".join(chance.choices(topics[i % 20], k=40) + prose(i, 40).split()) for i in range(1200)]
+    pieces = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer).collect()
+    windows = defaultdict(set)
+    for p in pieces:
+        windows[p.sequence_id].add(p.doc_id)
+    shared = [Counter(d % 20 for d in w).most_common(1)[0][1] / len(w) for w in windows.values() if len(w) > 2]
+    # By chance, the commonest topic of a window would have about a third.
+    assert len(shared) > 50 and sum(shared) / len(shared) > 0.6
