@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.operators.maintenance import commit_rewrite, next_versions, rows_per_file, with_commits
+from eventflow.operators.sizing import broadcast_if_small
 from eventflow.sources.store import EventTables
 
 # Rows that agree in these are the same event; an equal event_id is not enough.
@@ -18,21 +19,31 @@ EVENT = ("event_id", "user_id", "event_type", "product_id", "amount", "event_ts"
 
 
 def deduplicate(tables: EventTables, output_dir: str) -> EventTables:
-    """Rewrite each table that holds an event more than once, so that it holds
-    every event once. Of its deliveries the first stays: the least kafka_ts,
-    then ingested_at, then session_id (none last)."""
+    """Rewrite the files that repeat events, so that each table holds every
+    event once. Of its deliveries the first stays: the least kafka_ts, then
+    ingested_at, then session_id (none last).
+
+    Only files that lose a row are rewritten. Their other rows are copied
+    without a shuffle, so they keep their order in time."""
     spark = tables.rows.sparkSession
-    repeats = tables.snapshot().groupBy("table_path", *EVENT).count().where("count > 1").select("table_path").distinct()
-    repeats.write.parquet(f"{output_dir}/log/tables_with_repeats")
-    changed = spark.read.parquet(f"{output_dir}/log/tables_with_repeats")
-    if changed.isEmpty():
-        return tables
-    replaced = tables.live_files().join(changed, "table_path", "left_semi")
-    rows = tables.rows_in(replaced)
-    others = [c for c in rows.columns if c not in ("table_path", *EVENT, "kafka_ts", "ingested_at", "session_id")]
+    rows = tables.rows_in(tables.live_files(), "path")
+    key = ["table_path", *EVENT]
+    others = [c for c in rows.columns if c not in (*key, "path", "kafka_ts", "ingested_at", "session_id")]
     delivery = F.struct("kafka_ts", "ingested_at", F.col("session_id").isNull().alias("no_session"), "session_id", *others)
-    first = rows.groupBy("table_path", *EVENT).agg(F.min(delivery).alias("first")).select("table_path", *EVENT, "first.*")
-    kept = first.select(*rows.columns)
+    in_file = rows.groupBy(*key, "path").agg(F.count(F.lit(1)).alias("copies"), F.min(delivery).alias("first"))
+    events = in_file.groupBy(*key).agg(F.min(F.struct("first", "path")).alias("kept"), F.collect_list(F.struct("path", "copies")).alias("held"))
+    repeated = events.where((F.size("held") > 1) | (F.col("held")[0]["copies"] > 1))
+    repeated.write.parquet(f"{output_dir}/log/repeated_events")
+    repeated = spark.read.parquet(f"{output_dir}/log/repeated_events")
+    if repeated.isEmpty():
+        return tables
+    held = repeated.select("table_path", F.col("kept.path").alias("kept_in"), F.inline("held"))
+    replaced = held.where(F.col("copies") > (F.col("path") == F.col("kept_in")).cast("int")).select("table_path", "path").distinct()
+    first = repeated.select(*key, F.col("kept.path").alias("path"), "kept.first.*").join(replaced, ["table_path", "path"], "left_semi")
+    copied = tables.rows_in(replaced)
+    again = broadcast_if_small(repeated.select(*(F.col(c).alias(f"again_{c}") for c in key)))
+    same = [F.col(c).eqNullSafe(F.col(f"again_{c}")) for c in key]
+    kept = copied.join(again, same, "left_anti").unionByName(first.select(*copied.columns))
     kept.write.partitionBy("table_path").parquet(f"{output_dir}/data")
     return commit_rewrite(tables, replaced, kept.schema, output_dir, "DEDUPLICATE", {"event": EVENT})
 

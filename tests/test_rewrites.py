@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +32,22 @@ def test_deduplicating_again_changes_nothing(tables, scratch):
     assert rewrites.deduplicate(once, f"{scratch}/twice") is once
 
 
+def test_deduplicating_rewrites_only_files_that_lose_a_row(spark, tables, scratch):
+    """Made-up tables: of three files one repeats a row, and one holds a later
+    delivery of an event that another file keeps."""
+    row = tables.snapshot().limit(1).drop("table_path").first().asDict()
+    at = lambda path, event, seconds=0: row | {"file_path": path, "event_id": event, "kafka_ts": row["kafka_ts"] + dt.timedelta(seconds=seconds)}
+    events = [at("clean", "a"), at("first", "b"), at("twice", "c"), at("twice", "c"), at("later", "b", 5), at("later", "d")]
+    files = [(p, "t", 0, None, 1, row["kafka_ts"]) for p in ("clean", "first", "twice", "later")]
+    small = EventTables(
+        spark.createDataFrame(events, tables.rows.schema), spark.createDataFrame(files, tables.files.schema),
+        spark.createDataFrame([("t", 0, row["kafka_ts"], "WRITE", "{}")], tables.commits.schema),
+    )
+    after = rewrites.deduplicate(small, f"{scratch}/few")
+    assert {"clean", "first"} < live_paths(after) and not {"twice", "later"} & live_paths(after)
+    assert sorted(r["event_id"] for r in after.snapshot().collect()) == ["a", "b", "c", "d"]
+
+
 def test_erased_users_are_gone_and_others_stay(tables, scratch):
     after, _ = rewrites.erase_users(tables, [7, 8], f"{scratch}/erased")
     others = tables.snapshot().where(~F.col("user_id").isin(7, 8))
