@@ -3,9 +3,10 @@
 Spans that match a strict format and its checks are always personal data.
 Looser generators propose more: phone numbers without a country code, card
 numbers split by other signs, disguised addresses. Boosted trees judge these
-by format and context. They learn from what the strict formats accept and
-from other numbers and words of similar looks; the threshold for each kind is
-calibrated on spans held back from training.
+by format and context. As right they are taught strict spans rewritten into
+the looser forms, in the place where they were found; as wrong, candidates that
+are known to be something else: version numbers, dates, failed check digits.
+The threshold for each kind is calibrated on all spans held back from training.
 
 The trained trees become a SQL expression, so texts are read once and no row
 leaves the JVM. Places count code points; ends are exclusive.
@@ -13,7 +14,8 @@ leaves the JVM. Places count code points; ends are exclusive.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -40,29 +42,74 @@ LOOSE = {
 CONTEXT = 24
 #: Words before a span that speak for a kind of personal data.
 HINTS = r"(?i)(tel|phone|fon|call|fax|mobil|card|karte|carte|tarjeta|visa|mail|contact|kontakt|host|addr)"
-#: Spans to learn from; every other one is held back for the thresholds.
+#: Spans that the trees learn from, at most. Half of all spans are held back
+#: for the thresholds, however many these are.
 SAMPLE = 20_000
 #: Share of right spans that a threshold must reach on those held back.
 PRECISION = 0.98
 LEAST_TRAINING = 50
+#: Texts without a match hold no personal data of these kinds.
+POSSIBLE = r"[0-9@]|[(\[]at[)\]]"
+
+
+#: Matches handled together when their places are added up.
+TOGETHER = 256
+SPAN = "struct<value:string,before:string,after:string,start:int,end:int>"
+#: Stands in for each character of a strict span while looser ones are sought.
+MASK = "\x01"
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body applied to a value that is worked out once, however often it occurs."""
+    return F.transform(F.array(value), body)[0]
+
+
+def cut(text: Column, pattern: str) -> Column:
+    """text as pieces: a gap and the match after it (null after the last gap).
+    Matches are the leftmost ones that don't overlap."""
+    piece = lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))
+    return let(text, lambda t: F.zip_with(F.split(t, pattern, -1), F.regexp_extract_all(t, F.lit(pattern), F.lit(0)), piece))
+
+
+def joined(pieces: Column, wanted: Callable[[Column], Column], mark: Callable[[Column], Column]) -> Column:
+    """The text of pieces again, with a mark in place of the wanted matches."""
+    part = lambda p: F.concat(p["gap"], F.when(p["value"].isNull(), "").when(wanted(p), mark(p["value"])).otherwise(p["value"]))
+    return F.array_join(F.transform(pieces, part), "")
+
+
+def in_context(pieces: Column) -> Column:
+    """Each piece with the text before and after its match, as far as the
+    matches next to it."""
+    nothing = F.array(F.lit(None).cast("struct<gap:string,value:string>"))
+    piece = lambda p, n: F.struct(
+        p["gap"].alias("gap"), p["value"].alias("value"), F.right(p["gap"], F.lit(CONTEXT)).alias("before"), F.left(n["gap"], F.lit(2)).alias("after")
+    )
+    return let(pieces, lambda all: F.zip_with(all, F.slice(F.concat(all, nothing), F.lit(2), F.size(all)), piece))
 
 
 def found(text: Column, pattern: str) -> Column:
-    """Leftmost matches that don't overlap, as structs of value, start and
-    end. Splitting at the matches yields the text between them, so places are
-    running sums of lengths."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    lengths = F.zip_with(between, values, lambda b, v: F.struct(F.length(b).alias("skip"), v.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<value:string,start:int,end:int>>").alias("spans"))
+    """Matches with their context and places. Lengths are added up in blocks,
+    so the time for a text grows in step with its matches."""
+    length = lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["value"]), F.lit(0))
+    total = lambda block: F.aggregate(block, F.lit(0), lambda n, p: n + length(p))
+    sums = lambda sizes: F.aggregate(sizes, F.array(F.lit(0)), lambda all, n: F.concat(all, F.array(F.element_at(all, -1) + n)))
 
     def add(state: Column, piece: Column) -> Column:
-        begin = state["at"] + piece["skip"]
+        begin = state["at"] + F.length(piece["gap"])
         end = begin + F.length(piece["value"])
-        span = F.struct(piece["value"].alias("value"), begin.alias("start"), end.alias("end"))
+        span = F.struct(piece["value"].alias("value"), piece["before"].alias("before"), piece["after"].alias("after"), begin.alias("start"), end.alias("end"))
         return F.when(piece["value"].isNull(), state).otherwise(F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans")))
 
-    return F.aggregate(lengths, start, add, lambda state: state["spans"])
+    def placed(block: Column, at: Column) -> Column:
+        start = F.struct(at.alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+        return F.when(block.isNotNull(), F.aggregate(block, start, add, lambda state: state["spans"])).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+    def in_blocks(pieces: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(pieces), F.lit(TOGETHER))
+        return F.transform(starts, lambda i: F.slice(pieces, i, F.lit(TOGETHER)))
+
+    blocks = let(in_context(cut(text, pattern)), in_blocks)
+    return let(blocks, lambda b: F.flatten(F.zip_with(b, sums(F.transform(b, total)), placed)))
 
 
 def digits(value: Column) -> Column:
@@ -89,18 +136,20 @@ def valid(kind: str, value: Column) -> Column:
     return n.between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def right(kind: str, span: Column) -> Column:
+    return valid(kind, span["value"])
+
+
 def strict_spans(text: Column, kind: str) -> Column:
     telling = {"email": "@", "phone": "+"}.get(kind)
     possible = F.contains(text, F.lit(telling)) if telling else text.rlike("[0-9]")
-    spans = F.filter(found(text, STRICT[kind]), lambda s: valid(kind, s["value"]))
-    return F.when(possible, spans).otherwise(F.array().cast("array<struct<value:string,start:int,end:int>>"))
+    spans = F.filter(found(text, STRICT[kind]), partial(right, kind))
+    return F.when(possible, spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
-def measures(kind: Column, span: Column, text: Column) -> dict[str, Column]:
+def measures(kind: Column, span: Column) -> dict[str, Column]:
     """Format and context of a candidate; none tells whether its checks pass."""
-    value = span["value"]
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
-    after = F.substring(text, span["end"] + 1, F.lit(1))
+    value, before = span["value"], span["before"]
     n = F.length(digits(value))
     return {
         "is_email": kind == "email", "is_ip": kind == "ip", "is_card": kind == "card", "is_phone": kind == "phone",
@@ -108,15 +157,49 @@ def measures(kind: Column, span: Column, text: Column) -> dict[str, Column]:
         "groups": F.size(F.split(value, "[^0-9]+")), "spaces": F.length(value) - F.length(F.replace(value, F.lit(" "), F.lit(""))),
         "dots": F.length(value) - F.length(F.replace(value, F.lit("."), F.lit(""))),
         "longest_group": F.array_max(F.transform(F.split(value, "[^0-9]+"), lambda g: F.length(g))),
-        "hint": before.rlike(HINTS), "letter_before": before.rlike(r"[\p{L}_=\"]$"), "letter_after": after.rlike(r"[\p{L}_\"]"), "number_before": before.rlike(r"[0-9][ .,]?$"),
+        "hint": before.rlike(HINTS), "letter_before": before.rlike(r"[\p{L}_=\"]$"), "letter_after": span["after"].rlike(r"^[\p{L}_\"]"),
     }
 
 
-def loose_spans(text: Column, strict: dict[str, Column]) -> Column:
-    """Candidates of the generators that overlap no strict span."""
-    taken = F.concat(*strict.values())
-    apart = lambda s: ~F.exists(taken, lambda t: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-    return F.concat(*(tagged(kind, F.filter(found(text, pattern), apart)) for kind, pattern in LOOSE.items()))
+def something_else(kind: str, span: Column) -> Column:
+    """Whether a candidate is known not to be personal data of its kind."""
+    value = span["value"]
+    if kind == "email":
+        return ~value.rlike("[A-Za-z]{2}$")
+    if kind == "card":
+        return ~luhn(digits(value))
+    if kind == "ip":  # a version, or a section of a text
+        parts = F.split(value, r"[\[\]().]+")
+        return (F.size(parts) != 4) | F.exists(parts, lambda p: p.cast("int") > 255)
+    longer = span["before"].rlike("[0-9][ ./,-]?$") | span["after"].rlike("^[ ./,-]?[0-9]")
+    return longer | value.rlike(r"(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])")
+
+
+def loosely(kind: str, value: Column) -> Column:
+    """A strict span's value in one of the looser forms of its kind; null where
+    it has none."""
+    choose = lambda *forms: F.element_at(F.array(*forms), (F.pmod(F.xxhash64(value), F.lit(len(forms))) + 1).cast("int"))
+    number = digits(value)
+    part = lambda start, n: F.substring(number, start, n)
+    if kind == "email":
+        name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+        spelled = F.replace(host, F.lit("."), F.lit(" (dot) "))
+        form = choose(F.concat(name, F.lit(" (at) "), spelled), F.concat(name, F.lit("[at]"), host), F.concat(name, F.lit(" @ "), host), F.concat(name, F.lit(" [at] "), F.replace(host, F.lit("."), F.lit("[dot]"))))
+    elif kind == "ip":
+        form = choose(*(F.replace(value, F.lit("."), F.lit(dot)) for dot in ("[.]", "(.)")))
+    elif kind == "card":
+        form = choose(*(F.concat_ws(sign, part(1, 4), part(5, 4), part(9, 4), part(13, 8)) for sign in (".", "/", "_", " - ")))
+    else:  # the same number as dialled at home
+        area, middle, end = part(-10, 3), part(-7, 3), part(-4, 4)
+        form = choose(F.concat(F.lit("("), area, F.lit(") "), middle, F.lit("-"), end), F.concat_ws("-", area, middle, end), F.concat_ws(" ", area, middle, end), F.concat_ws(".", area, middle, end))
+    return F.when(form.rlike(f"^(?:{LOOSE[kind]})$"), form)
+
+
+def masked(text: Column) -> Column:
+    """text with strict spans blotted out, at its old length."""
+    for kind, pattern in STRICT.items():
+        text = joined(cut(text, pattern), partial(right, kind), lambda value: F.repeat(F.lit(MASK), F.length(value)))
+    return text
 
 
 def tagged(kind: str, spans: Column, *more: Column) -> Column:
@@ -150,24 +233,32 @@ def with_strict(docs: DataFrame) -> DataFrame:
     return text.withColumns({kind: strict_spans(F.col("text"), kind) for kind in STRICT})
 
 
+def candidates(text: Column) -> dict[str, Column]:
+    """Looser matches of a masked text, by kind."""
+    return {kind: found(text, pattern) for kind, pattern in LOOSE.items()}
+
+
 def learned(rows: DataFrame) -> tuple[list, dict[str, float]]:
-    """Boosted trees and a threshold per kind, from accepted strict spans and
-    look-alikes: matches of a generator that fail the checks of its kind."""
+    """Boosted trees and a threshold per kind, from rewritten strict spans and
+    candidates that are something else."""
     text = F.col("text")
-    right = F.concat(*(tagged(k, F.col(k), F.lit(1.0).alias("label")) for k in STRICT))
-    wrong = F.transform(loose_spans(text, {k: F.col(k) for k in STRICT}), lambda c: F.struct(c["kind"].alias("kind"), c["span"].alias("span"), F.lit(0.0).alias("label")))
-    spans = rows.where(text.rlike("[0-9@]")).select("text", F.inline(F.concat(right, wrong)))
-    measured = {name: value.cast("double").alias(name) for name, value in measures(F.col("kind"), F.col("span"), text).items()}
-    order = F.xxhash64("text", "span.start", "kind")
-    sample = written(spans.select("kind", "label", order.alias("order"), *measured.values()).orderBy("order").limit(SAMPLE), "span-sample")
+    rewritten = lambda k: F.transform(k, lambda s: F.struct(loosely(k, s["value"]).alias("value"), *(s[c].alias(c) for c in ("before", "after", "start", "end"))))
+    taught = F.concat(*(tagged(k, F.filter(rewritten(k), lambda s: s["value"].isNotNull()), F.lit(1.0).alias("label")) for k in STRICT))
+    wrong = F.concat(*(tagged(k, F.filter(c, partial(something_else, k)), F.lit(0.0).alias("label")) for k, c in candidates(F.col("masked")).items()))
+    seen = rows.where(text.rlike(POSSIBLE)).withColumn("masked", masked(text))
+    spans = seen.select(F.xxhash64("text").alias("text_hash"), F.inline(F.concat(taught, wrong)))
+    measured = {name: value.cast("double").alias(name) for name, value in measures(F.col("kind"), F.col("span")).items()}
+    order = F.xxhash64("text_hash", "span.start", "kind")
+    spans = written(spans.select("kind", "label", order.alias("order"), *measured.values()), "spans")
+    held_back = F.pmod("order", F.lit(2)) == 0
+    sample = written(spans.where(~held_back).orderBy("order").limit(SAMPLE), "span-sample")
     counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if min(counts.get(0.0, 0), counts.get(1.0, 0)) < LEAST_TRAINING:
         return [], {}
-    held_back = F.pmod("order", F.lit(2)) == 0
     names = list(measured)
-    training = VectorAssembler(inputCols=names, outputCol="features").transform(sample.where(~held_back))
+    training = VectorAssembler(inputCols=names, outputCol="features").transform(sample)
     trees = trees_of(GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(training))
-    judged = sample.where(held_back).select("kind", "label", F.round(chance(trees, [F.col(n) for n in names]), 2).alias("chance"))
+    judged = spans.where(held_back).select("kind", "label", F.round(chance(trees, [F.col(n) for n in names]), 2).alias("chance"))
     at_least = judged.groupBy("kind", "chance").agg(F.sum("label").alias("right"), F.count("*").alias("all")).collect()
     limits = {}
     for kind in STRICT:
@@ -179,6 +270,15 @@ def learned(rows: DataFrame) -> tuple[list, dict[str, float]]:
     return trees, limits
 
 
+def accepted(trees: list, limits: dict[str, float], kind: str, span: Column) -> Column:
+    """Whether the trees take a candidate for personal data."""
+    if kind not in limits:
+        return F.lit(False)
+    values = [F.coalesce(v.cast("double"), F.lit(0.0)) for v in measures(F.lit(kind), span).values()]
+    likely = let(F.array(*values), lambda v: F.round(chance(trees, [v[i] for i in range(len(values))]), 2) >= limits[kind])
+    return ~something_else(kind, span) & likely
+
+
 def personal_spans(docs: DataFrame) -> DataFrame:
     """One row per row of docs: doc_id, text and, for each kind of personal
     data, its strict spans; `added` has the spans that the trees accept.
@@ -188,27 +288,31 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     """
     rows = with_strict(docs)
     trees, limits = learned(rows)
-    text, kinds = F.col("text"), {k: F.col(k) for k in STRICT}
-    nothing = F.array().cast("array<struct<kind:string,span:struct<value:string,start:int,end:int>>>")
+    nothing = F.array().cast(f"array<struct<kind:string,span:{SPAN}>>")
     if not limits:
         return rows.withColumn("added", nothing)
+    more = candidates(F.col("masked"))
+    judge = partial(accepted, trees, limits)
+    added = F.concat(*(tagged(k, F.filter(more[k], partial(judge, k))) for k in LOOSE))
+    possible = F.col("text").rlike(POSSIBLE)
+    return rows.withColumn("masked", F.when(possible, masked(F.col("text")))).withColumn("added", F.when(possible, added).otherwise(nothing)).drop("masked")
 
-    def accepted(c: Column) -> Column:
-        values = [v.cast("double") for v in measures(c["kind"], c["span"], text).values()]
-        least = F.coalesce(*(F.when(c["kind"] == k, F.lit(x)) for k, x in limits.items()), F.lit(2.0))
-        return F.round(chance(trees, values), 2) >= least
 
-    return rows.withColumn("added", F.when(text.rlike("[0-9@]|at[)\\]]"), F.filter(loose_spans(text, kinds), accepted)).otherwise(nothing))
+def redacted(docs: DataFrame) -> DataFrame:
+    """docs' doc_id and text with personal data, strict and added, replaced by
+    its kind in brackets. Where spans overlap, the kind listed first is named."""
+    text = docs.select("doc_id", text_or_empty().alias("text"))
+    trees, limits = learned(with_strict(docs))
+    for kind, pattern in STRICT.items():
+        text = text.withColumn("text", joined(cut(F.col("text"), pattern), partial(right, kind), named_mark(kind)))
+    for kind, pattern in LOOSE.items():
+        wanted = partial(accepted, trees, limits, kind)
+        text = text.withColumn("text", joined(in_context(cut(F.col("text"), pattern)), wanted, named_mark(kind)))
+    return text
 
 
-def redacted(docs: DataFrame) -> DataFrame:
-    """docs' doc_id and text with strict spans replaced by their kind in brackets."""
-    text = text_or_empty()
-    rows = with_strict(docs)
-    for kind in STRICT:
-        mark = F.lit(f"[{kind}]")
-        rows = rows.withColumn("text", F.aggregate(F.array_distinct(F.transform(kind, lambda s: s["value"])), F.col("text"), lambda t, v: F.replace(t, v, mark)))
-    return rows.select("doc_id", "text")
+def named_mark(kind: str) -> Callable[[Column], Column]:
+    return lambda value: F.lit(f"[{kind}]")
 
 
 def listed(docs: DataFrame) -> DataFrame:

@@ -269,6 +269,39 @@ def test_personal_data(docs):
         assert Counter(s.split(":")[0] for s in spans) == Counter({k: n for k in kinds if (n := r[f"n_{k}"])})
 
 
+def test_looser_personal_data_among_decoys(spark):
+    """Made-up addresses and numbers: strict ones to learn from, then disguised
+    ones beside versions, dates and numbers with a wrong check digit."""
+    def card(seed: int) -> str:
+        start = [random.Random(seed).randrange(10) for _ in range(15)]
+        odd = sum(sum(divmod(2 * d, 10)) for d in start[::2]) + sum(start[1::2])
+        return "".join(map(str, [*start, -odd % 10]))
+
+    rows = []
+    for i in range(400):
+        n = f"{random.Random(i).randrange(10**6, 10**7)}"
+        rows.append(f"{prose(i, 5)} call +1 {200 + i} {n[:3]} {n[3:]} or mail {prose(i, 1).strip('.')}@host{i}.org, server 10.{i % 250}.7.{i % 9}, card {card(i)} now")
+        rows.append(f"{prose(i, 5)} release {i % 9}.{i % 7}.{i % 5} of 2019-{100 + i}-{200 + i}, code {card(i)[:4]}.{card(i)[4:8]}.{card(i)[8:12]}.{(int(card(i)[12:]) + 1) % 10000:04}, 3 @ 4.50 each")
+    kept = len(rows)
+    hidden = ["jo.doe (at) example (dot) org", "555-010-9922", "amy[at]mail.net", "(415) 555-0134"]
+    decoys = ["release 4.2.1", "2019-555-2020", "5 @ 3.20", "1234.5678.1234.5678"]
+    rows += [f"{prose(7, 4)} {'call' if v[-1].isdigit() else 'mail'} {v} today" for v in hidden] + [f"{prose(9, 4)} {v} today" for v in decoys]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(4)
+    added = {r.doc_id: [rows[r.doc_id][a.span.start : a.span.end] for a in r.added] for r in personal_data.personal_spans(docs).collect() if r.doc_id >= kept}
+    assert [added[kept + i] for i in range(8)] == [[v] for v in hidden] + [[]] * 4
+    clean = {r.doc_id: r.text for r in personal_data.redacted(docs).where(f"doc_id >= {kept}").collect()}
+    for i, v in enumerate(hidden + decoys):
+        assert (v in clean[kept + i]) == (v in decoys)
+
+
+def test_personal_data_in_a_long_log(spark):
+    """Time grows in step with the spans: 60,000 addresses in one text."""
+    log = " ".join(f"10.0.{i % 250}.{i % 200} ok" for i in range(60_000))
+    found = personal_data.listed(spark.createDataFrame([(1, log)], "doc_id long, text string")).first()
+    places = [f"ip:{m.start()}:{m.end()}" for m in re.finditer(r"[0-9.]+", log)]
+    assert found.n_ip == 60_000 and found.spans == ",".join(places)
+
+
 def test_toxicity_on_held_out_texts(spark):
     chance = random.Random(3)
     groups = ["women", "men", "muslim", "christian"]
