@@ -166,6 +166,27 @@ def test_a_batch_writes_only_the_minutes_it_changed(spark, scratch, topic):
     assert after == before | {tuple(r)[:3]: before.get(tuple(r)[:3], 0) + 1 for r in changed}
 
 
+def test_profiles_follow_the_stream(spark, scratch, topic):
+    """Equal to a batch over all messages, after a restart too; a batch
+    writes only the users in it."""
+    out, ckpt = f"{scratch}/profiles", f"{scratch}/pc"
+    live.start_profiles(_source(spark, topic), out, ckpt, available_now=True).awaitTermination()
+    write_file(spark, topic, "part9", [r for r in batch_rows(400, 30) if r[4] in (404, 413)])  # user 8 alone
+    for _ in range(2):
+        live.start_profiles(_source(spark, topic), out, ckpt, available_now=True).awaitTermination()
+    users = {404 % 9, 413 % 9}
+    assert {r["user_id"] for r in spark.read.parquet(f"{out}/batch=3").collect()} == users
+    events = {}
+    records = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic)
+    for r in ingest.parse_records(records).where("reason IS NULL").collect():
+        events.setdefault(r["user_id"], []).append((r["kafka_ts"], r["partition"], r["offset"], r["event_type"], r["amount"]))
+    expected = {}
+    for user, seen in events.items():
+        bought = [e[4] for e in seen if e[3] == "purchase"]
+        expected[user] = (len(seen), len(bought), sum(bought), min(seen)[0], max(seen)[0], max(seen)[3])
+    assert {r["user_id"]: tuple(r)[2:] for r in live.read_profiles(spark, out).collect()} == expected
+
+
 def test_stream_publisher_checks_each_batch(spark, scratch):
     import pyarrow as pa
     import pyarrow.parquet as pq
