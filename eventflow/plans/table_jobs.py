@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from eventflow.operators import carts
 from eventflow.operators import metrics as M
+from eventflow.operators.attribution import traced_purchases
+from eventflow.operators.baskets import bought_together
 from eventflow.operators.dashboard import refresh
+from eventflow.operators.propensity import scored_users
 from eventflow.operators.sizing import partitions_for
 from eventflow.session import use_utc
 from eventflow.sources.store import DATA_COLUMNS, DISPLAY_COLUMNS, REWRITES, EventTables
@@ -284,3 +287,22 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table, user and product: cart additions that no later purchase of
     the product closed, with the first and last of them, for reminders."""
     return carts.open_additions(_tables(spark, data_dir).snapshot(), GROUP)
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with the views, clicks and cart additions of the product
+    that led to it: how many, the first, the last and its type."""
+    return traced_purchases(_tables(spark, data_dir).snapshot(), GROUP)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per table and product, the n others that most of its buyers also
+    bought, for recommendations."""
+    return bought_together(_tables(spark, data_dir).snapshot(), GROUP, n)
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and user: how likely a purchase in the table's last week
+    seemed before it, and whether there was one."""
+    t = _tables(spark, data_dir)
+    return scored_users(t.snapshot(), GROUP, few_groups=t.log_is_small)

@@ -42,6 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def numbered_folders(spark: SparkSession, parent: str, key: str) -> list[int]:
+    """Numbers of the ``<key>=<number>`` folders in ``parent``, in order."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(parent)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith(f"{key}="))
+
+
 def finished_folders(spark: SparkSession, parent: str, key: str) -> list[int]:
     """Numbers of the ``<key>=<number>`` folders that are written in full.
 
@@ -50,10 +60,7 @@ def finished_folders(spark: SparkSession, parent: str, key: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(parent)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(folder)]
-    numbers = sorted(int(name.split("=", 1)[1]) for name in names if name.startswith(f"{key}="))
+    numbers = numbered_folders(spark, parent, key)
     if numbers and not fs.exists(jvm.org.apache.hadoop.fs.Path(folder, f"{key}={numbers[-1]}/_SUCCESS")):
         numbers.pop()
     return numbers
