@@ -6,21 +6,20 @@ a text that fills a third of the table reaches each task as a few rows. What
 remains is one small entry for each distinct text.
 
 The leading bits of the key address a directory. It doubles, by one more bit,
-wherever a bucket holds more entries than its capacity, until it fits or the
-directory's full depth is reached. Each task owns a range of keys, and so
+wherever a bucket holds more entries than its capacity. Its full depth grows
+with the number of entries, so buckets fit at any size. Each task owns a range of keys, and so
 whole buckets; entries that share a key but not their text form a chain. The
 index is written to shared files, and every document looks itself up in it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm.staging import one_row_each, text_or_empty, without_spaces, written
 
-#: Bits that the directory uses at most; it has 2 ** MAX_DEPTH slots then.
-MAX_DEPTH = 14
+#: Entries that a bucket holds before it splits.
 BUCKET_CAPACITY = 4096
 #: Numbers that hold a text's length and, counted down, its doc_id: the
 #: greatest has the most characters and then the smallest doc_id.
@@ -33,23 +32,30 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.length(text).alias("n_chars"), without_spaces(text).alias("bytes")).withColumn("key", F.xxhash64("bytes"))
 
 
-def directory(entries: DataFrame) -> DataFrame:
-    """Bucket of each directory slot: `first_slot` names the bucket, and
-    `depth` is the number of bits that its keys share."""
-    slots = entries.groupBy(F.shiftrightunsigned("key", 64 - MAX_DEPTH).alias("slot")).agg(F.count("*").alias("entries"))
-    depths = slots.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH))))
-    width = F.expr(f"shiftleft(1L, {MAX_DEPTH} - depth)")
-    first = F.col("slot") - F.pmod("slot", width)
-    load = F.sum("entries").over(Window.partitionBy("depth", "first_slot"))
-    fits = (F.col("load") <= BUCKET_CAPACITY) | (F.col("depth") == MAX_DEPTH)
-    return (
-        depths.withColumn("first_slot", first)
-        .withColumn("load", load)
-        .where(fits)
-        .groupBy("slot")
-        .agg(F.min(F.struct("depth", "first_slot")).alias("bucket"))
-        .select("slot", "bucket.*")
-    )
+def full_depth(entries: int) -> int:
+    """Bits after which the even spread of keys leaves a bucket an eighth to a
+    quarter full, so splitting always ends before them."""
+    return (entries // BUCKET_CAPACITY).bit_length() + 2
+
+
+def slot(bits: int) -> Column:
+    return F.shiftrightunsigned("key", 64 - bits)
+
+
+def directory(entries: DataFrame, bits: int) -> DataFrame:
+    """Bucket of each of the 2 ** bits directory slots: `first_slot` names the
+    bucket, and `depth` is the number of bits that its keys share."""
+    width = F.expr(f"shiftleft(1L, {bits} - depth)")
+    first_of = lambda width: F.col("slot") - F.pmod("slot", width)
+    slots = entries.groupBy(slot(bits).alias("slot")).agg(F.count("*").alias("entries"))
+    depths = slots.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(bits))))
+    loads = written(depths.groupBy("depth", first_of(width).alias("first_slot")).agg(F.sum("entries").alias("load")), "bucket-loads")
+    overfull = (F.col("load") > BUCKET_CAPACITY) & (F.col("depth") < bits)
+    middle = F.expr(f"first_slot + shiftleft(1L, {bits} - depth - 1)")
+    halves = loads.where(overfull).select((F.col("depth") + 1).alias("depth"), F.explode(F.array("first_slot", middle)).alias("first_slot"))
+    reached = loads.where("depth = 0").select("depth", "first_slot").union(halves)
+    buckets = loads.where(~overfull).join(reached, ["depth", "first_slot"], "left_semi")
+    return buckets.select(F.explode(F.sequence("first_slot", F.col("first_slot") + width - 1)).alias("slot"), "depth", "first_slot")
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -67,9 +73,11 @@ def build_index(docs: DataFrame) -> DataFrame:
         "text-entries",
     )
     chain = Window.partitionBy("key").orderBy("text_sha256")
+    bits = full_depth(entries.count())
+    # Spark broadcasts the stored directory if its files are small, and else joins by slot.
     index = (
-        entries.withColumn("slot", F.shiftrightunsigned("key", 64 - MAX_DEPTH))
-        .join(F.broadcast(directory(entries)), "slot")
+        entries.withColumn("slot", slot(bits))
+        .join(written(directory(entries, bits), "text-directory"), "slot")
         .repartitionByRange("key")
         .withColumn("chain", F.row_number().over(chain) - 1)
         .drop("slot")

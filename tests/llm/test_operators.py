@@ -90,10 +90,19 @@ def test_exact_copies(docs):
     assert exact_dedup.distinct_documents(docs).count() == len(groups)
 
 
-def test_buckets_split_when_overfull(spark):
+@pytest.mark.parametrize("capacity", [50, 4096, 30_000])
+def test_buckets_split_only_when_overfull(spark, monkeypatch, capacity):
+    monkeypatch.setattr(exact_dedup, "BUCKET_CAPACITY", capacity)
     many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
-    buckets = exact_dedup.build_index(many).groupBy("first_slot", "depth").count().collect()
-    assert len(buckets) > 4 and max(b["count"] for b in buckets) <= exact_dedup.BUCKET_CAPACITY
+    index = exact_dedup.build_index(many).select("key", "first_slot", "depth").collect()
+    assert len(index) == 20_000
+    bits = exact_dedup.full_depth(20_000)
+    leading = lambda key, depth: (key % 2**64) >> (64 - depth)
+    loads = Counter((depth, leading(r.key, depth)) for r in index for depth in range(bits + 1))
+    for r in index:
+        assert leading(r.key, r.depth) == r.first_slot >> (bits - r.depth)
+        assert loads[r.depth, leading(r.key, r.depth)] <= capacity
+        assert r.depth == 0 or loads[r.depth - 1, leading(r.key, r.depth - 1)] > capacity
 
 
 def test_near_classes(docs):
