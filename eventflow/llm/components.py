@@ -14,8 +14,8 @@ def components(links: DataFrame) -> DataFrame:
 
     Stars: each node links its neighbours, first the larger and then the
     smaller ones, to the smallest of them, until only stars are left. A node
-    with very many links is reduced before each shuffle, and its join is one
-    that Spark can split.
+    with very many links is reduced before each shuffle. The smallest ones are
+    stored before the join, as Spark can't split the join with an aggregate.
     """
     edges = written(links.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).where("low < high").distinct(), "links")
     before = None
@@ -34,7 +34,7 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     itself) to the smallest of the node and its neighbours."""
     to_low = edges.select(F.col("high").alias("node"), F.col("low").alias("near"))
     seen = to_low.union(edges.select(F.col("low").alias("node"), F.col("high").alias("near"))) if larger else to_low
-    least = seen.groupBy("node").agg(F.min("near").alias("least")).withColumn("least", F.least("node", "least"))
+    least = written(seen.groupBy("node").agg(F.min("near").alias("least")).withColumn("least", F.least("node", "least")), "least")
     moved = seen.join(least, "node")
     if larger:
         moved = moved.where("near > node").select(F.col("least").alias("low"), F.col("near").alias("high"))

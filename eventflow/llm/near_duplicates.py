@@ -217,11 +217,12 @@ def classified(docs: DataFrame) -> DataFrame:
         "near-classes",
     )
     whole = classes.groupBy("root").agg(F.sum("copies").alias("class_size"), F.min("first").alias("stays"))
-    repeat = Window.partitionBy("row", "digest").orderBy("doc_id")
+    # Numbered before the join, which Spark can then split where one digest has very many rows.
+    repeat = F.row_number().over(Window.partitionBy("row", "digest").orderBy("doc_id"))
     return (
-        rows.select("doc_id", "row", "digest")
+        rows.select("doc_id", "row", "digest", repeat.alias("repeat"))
         .join(written(classes.join(whole, "root").select("digest", "n_links", "class_size", "stays"), "near-sizes"), "digest")
-        .withColumn("kept", (F.col("row") == F.col("stays.row")) & (F.row_number().over(repeat) == 1))
+        .withColumn("kept", (F.col("row") == F.col("stays.row")) & (F.col("repeat") == 1))
         .select("doc_id", F.col("stays.doc_id").alias("class_id"), "n_links", "class_size", "kept", "row")
     )
 
