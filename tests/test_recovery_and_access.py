@@ -98,3 +98,16 @@ def test_all_that_is_stored_about_users(spark):
     assert of("topic", 8) == [texts[5]] and of("topic", 1234) == [texts[10]]
     assert len(of("drafts", 7)) == len(of("drafts", 8)) == len(of("table", 7)) == 1
     assert len(found) == 12 and stored_about([], *stores).collect() == []
+
+
+def test_export_parses_each_text_once(spark):
+    bodies = ['{"user_id": %s}' % u for u in ("7", "7.0", "70e-1", '"7"', "7.5", '"7.0"', "true", "null", "-7", "1e-30", "7" * 25)] + ['{"user_id": 7', "[]", None]
+    stores = (
+        {"topic": spark.createDataFrame([record(i, b and b.encode()) for i, b in enumerate(bodies)], RECORD)},
+        {"drafts": spark.createDataFrame([(i, "web", T0, b) for i, b in enumerate(bodies)], "draft_id long, source string, created_at timestamp, body string")},
+        {},
+    )
+    export = stored_about([7, -7, 0], *stores)
+    assert export._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2
+    found = sorted((r["store"], r["user_id"], r["raw"]) for r in export.collect())
+    assert found == sorted((store, user, bodies[i]) for store in ("topic", "drafts") for user, i in ((7, 0), (7, 1), (7, 2), (7, 3), (-7, 8)))
